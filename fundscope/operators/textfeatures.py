@@ -212,7 +212,10 @@ def ngrams(tokens: Column) -> Column:
 def ngram_bag(stemmed: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """``(id, text_column, ngram, value=1)`` for the N n-grams of each text column that occur in the
     most documents (ties by n-gram ascending)."""
-    present = stemmed.select("id", "text_column", F.explode(ngrams(tx.terms("stem_text"))).alias("ngram"))
+    # Terms are materialised as a column first, so the pair-building lambda indexes an array
+    # instead of re-tokenising the text for every position.
+    terms = stemmed.select("id", "text_column", tx.terms("stem_text").alias("_terms"))
+    present = terms.select("id", "text_column", F.explode(ngrams(F.col("_terms"))).alias("ngram"))
     df_counts = present.groupBy("text_column", "ngram").agg(F.count(F.lit(1)).alias("df"))
     vocab = top_terms(df_counts, sizes, "df", "ngram").select("text_column", "ngram")
     return present.join(F.broadcast(vocab), ["text_column", "ngram"]).select(

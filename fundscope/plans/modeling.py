@@ -73,11 +73,19 @@ def dense_features(apps: DataFrame, resources: DataFrame, code_source: DataFrame
     names += ROLLUP_FEATURES
     fit_on = code_source if code_source is not None else apps
     dictionary = enc.fit_codes(enc.unpivot(fit_on, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}))
+    names += [f"{c}_code" for c in CODE_COLUMNS]
+    if apps.isStreaming:
+        # A stream is joined to each column's fixed dictionary (stream-static joins, no state).
+        out = with_roll
+        for c in CODE_COLUMNS:
+            d = dictionary.where(F.col("column_name") == c).select(
+                F.col("value").alias(f"_{c}_v"), F.col("code").alias(f"{c}_code"))
+            out = out.join(d, tx.nan_if_null(out[c]) == d[f"_{c}_v"], "left").drop(f"_{c}_v")
+        return out.drop(*CODE_COLUMNS), names
     long_codes = enc.unpivot(apps, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}).join(
         dictionary, ["column_name", "value"], "left")
     wide_codes = long_codes.groupBy("id").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(f"{c}_code") for c in CODE_COLUMNS])
-    names += [f"{c}_code" for c in CODE_COLUMNS]
     out = with_roll.join(wide_codes, "id", "left").drop(*CODE_COLUMNS)
     return out, names
 

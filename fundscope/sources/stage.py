@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +25,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -34,7 +34,7 @@ def input_fingerprint(spark: SparkSession, frames: list[DataFrame], salt: str =
     h = hashlib.sha256(salt.encode())
     for df in frames:
         for f in sorted(df.inputFiles()):
-            fs, p = _fs_path(spark, f)
+            fs, p = fs_path(spark, f)
             st = fs.getFileStatus(p)
             h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
     return h.hexdigest()[:20]

@@ -378,3 +378,44 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def random_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashed_folds(labelled(spark, base_dir, []), 5, seed=0)
+
+# ---------------------------------------------------------------- report
+
+
+def exploratory_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole exploratory report as one long table ``(section, key, n, value, flag)``:
+    percentile marks and flagged line counts, six histograms, teacher counts, approval rates by
+    five keys with benchmarks, and top and bottom sub-categories."""
+    def part(df, section, key=None, n=None, value=None, flag=None):
+        return df.select(F.lit(section).alias("section"),
+                         (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
+                         (F.col(n).cast("long") if n else F.lit(None).cast("long")).alias("n"),
+                         (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("value"),
+                         (F.col(flag).cast("boolean") if flag else F.lit(None).cast("boolean")).alias("flag"))
+
+    flags = resource_percentile_flags(spark, base_dir)
+    marks = flags.groupBy().agg(
+        F.first("price_90_perc").alias("price"), F.first("quant_90_perc").alias("quantity"),
+        F.first("ttl_cost_90_perc").alias("ttl_cost"),
+        F.sum(F.col("abv_price_90_perc").cast("long")).alias("n_price"),
+        F.sum(F.col("abv_quant_90_perc").cast("long")).alias("n_quantity"),
+        F.sum(F.col("abv_ttl_cost_90_perc").cast("long")).alias("n_ttl_cost"))
+    parts = [part(marks, f"percentile_90:{c}", n=f"n_{c}", value=c) for c in ("price", "quantity", "ttl_cost")]
+    hist = resource_histograms(spark, base_dir).select(
+        F.concat(F.lit("histogram:"), "series").alias("section"), F.col("bin").cast("string").alias("key"),
+        F.col("count").alias("n"), F.col("bin_low").alias("value"), F.lit(None).cast("boolean").alias("flag"))
+    parts.append(hist)
+    parts.append(part(distinct_teachers(spark, base_dir), "distinct_teachers", n="n_teachers"))
+    parts.append(part(top_teachers(spark, base_dir), "top_teachers", key="teacher_id", n="count"))
+    parts.append(part(approval_rate_by_teacher(spark, base_dir).groupBy("num").agg(F.count(F.lit(1)).alias("teachers")),
+                      "teachers_by_application_count", key="num", n="teachers"))
+    parts.append(part(teacher_rate_distribution(spark, base_dir), "teacher_rate_distribution", n="count", value="prop_approved"))
+    for key, job in (("school_state", approval_rate_by_state), ("project_grade_category", approval_rate_by_grade),
+                     ("project_subject_categories", approval_rate_by_category),
+                     ("project_subject_subcategories", approval_rate_by_subcategory)):
+        parts.append(part(job(spark, base_dir), f"rate:{key}", key=key, n="num", value="prop_approved", flag="above"))
+    parts.append(part(top_subcategories(spark, base_dir), "top_subcategories", key="project_subject_subcategories",
+                      n="num", value="prop_approved"))
+    parts.append(part(bottom_subcategories(spark, base_dir), "bottom_subcategories", key="project_subject_subcategories",
+                      n="num", value="prop_approved"))
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -64,8 +64,11 @@ def chi2_scores(features: DataFrame, labels: DataFrame, k: int = 1000) -> DataFr
         return F.when(expected > 0, (obs - expected) * (obs - expected) / expected).otherwise(F.lit(0.0))
 
     scored = staged.select("feature", (term(F.col("_s0"), p0) + term(F.col("_s1"), p1)).alias("chi2"))
-    best = scored.orderBy(F.desc("chi2"), F.asc("feature")).limit(k)
-    w = Window.orderBy(F.desc("chi2"), F.asc("feature"))
+    # Scores equal in exact arithmetic can differ in the last bits with summation order; ranking on
+    # the score rounded to 9 decimals lets such ties fall to the feature name, as intended.
+    key = F.round("chi2", 9)
+    best = scored.orderBy(key.desc(), F.asc("feature")).limit(k)
+    w = Window.orderBy(F.round("chi2", 9).desc(), F.asc("feature"))
     return best.select("feature", "chi2", F.row_number().over(w).cast("int").alias("rank"))
 
 

@@ -15,13 +15,13 @@ w AS (SELECT tf.id, tf.text_column, tf.term, tf.tf * (ln((1.0 + n.n_docs) / (1.0
       FROM tf JOIN v USING (text_column, term) JOIN n USING (text_column)),
 wt AS (SELECT id, text_column || ':' || term AS feature, w / sqrt(sum(w * w) OVER (PARTITION BY text_column, id)) AS value FROM w),
 lab AS (SELECT DISTINCT id, project_is_approved AS label FROM train_applications),
-cls AS (SELECT count(*) AS n, sum(label) AS n1 FROM lab),
 f AS (SELECT wt.feature, sum(CASE WHEN lab.label = 1 THEN wt.value ELSE 0 END) AS s1,
              sum(CASE WHEN lab.label = 0 THEN wt.value ELSE 0 END) AS s0
       FROM wt JOIN lab USING (id) GROUP BY 1),
+fc AS (SELECT f.*, (SELECT count(*) FROM lab) AS n, (SELECT sum(label) FROM lab) AS n1 FROM f),
 c AS (SELECT feature,
              CASE WHEN (n - n1) / n * (s0 + s1) > 0 THEN (s0 - (n - n1) / n * (s0 + s1)) ** 2 / ((n - n1) / n * (s0 + s1)) ELSE 0 END
            + CASE WHEN n1 / n * (s0 + s1) > 0 THEN (s1 - n1 / n * (s0 + s1)) ** 2 / (n1 / n * (s0 + s1)) ELSE 0 END AS chi2
-      FROM f, cls)
+      FROM fc)
 SELECT feature, chi2, CAST(row_number() OVER (ORDER BY round(chi2, 9) DESC, feature COLLATE "C") AS INTEGER) AS rank
 FROM c ORDER BY rank LIMIT 1000

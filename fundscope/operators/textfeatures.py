@@ -150,8 +150,9 @@ def stemmed_texts(docs: DataFrame) -> DataFrame:
     """``(id, text_column, stem_text)``: split at non-word characters, drop empty pieces, lower-case
     and Porter-stem each token, join with one blank ('' for empty or missing text).
 
-    The stem dictionary is built from the distinct corpus tokens; adaptive execution broadcasts it
-    when its measured size is small and shuffle-joins it otherwise.
+    The stem dictionary is built from the distinct corpus tokens in the same job; adaptive
+    execution broadcasts it when its measured size is under the broadcast threshold, and otherwise
+    runs a shuffle join whose partitions made hot by frequent words are split.
     """
     exploded = docs.select("id", "text_column", F.posexplode(tx.split_tokens("text")).alias("pos", "raw")) \
         .select("id", "text_column", "pos", F.lower("raw").alias("token"))

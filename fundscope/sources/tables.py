@@ -90,27 +90,33 @@ def resources(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "resources")
 
 
-def distinct_train(train: DataFrame) -> DataFrame:
-    """One row per labelled application id; repeated rows are exact copies, so any one is kept.
+def distinct_on_id(df: DataFrame) -> DataFrame:
+    """One row per id, for tables whose rows with equal ids are exact copies.
 
-    Deduplication is a hash aggregate on ``id`` (partial aggregation first), which also leaves the
-    output hash-partitioned by ``id`` for later per-application work.
+    Rows are hash-partitioned on ``id`` once and copies removed by a hash aggregation inside each
+    partition (no sort, no second shuffle); the output stays partitioned by ``id`` for later
+    per-application aggregations, joins and windows.
     """
-    return train.dropDuplicates(["id"])
+    return df.repartition("id").distinct()
+
+
+def distinct_train(train: DataFrame) -> DataFrame:
+    """One row per labelled application id (repeated rows are exact copies)."""
+    return distinct_on_id(train)
 
 
 def combine_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per application id over labelled and unlabelled rows, with a ``split`` tag and a
     null label for unlabelled rows.
 
-    The union is deduplicated on ``id`` in one hash aggregation (labelled copies are identical;
+    The union is deduplicated on ``id`` by ``distinct_on_id`` (labelled copies are identical;
     unlabelled ids are unique and disjoint from labelled ones). Its output is hash-partitioned by
-    ``id``, which every later per-application aggregation or window reuses without a new shuffle.
+    ``id``, which later per-application aggregations and windows reuse without a new shuffle.
     """
     cols = [c for c in APPLICATION_COLUMNS if c in set(train.columns) | {"split"}]
     tr = train.withColumn("split", F.lit("train"))
     ts = test.withColumn("split", F.lit("test")).withColumn("project_is_approved", F.lit(None).cast("int"))
-    return tr.select(*cols).unionByName(ts.select(*cols)).dropDuplicates(["id"])
+    return distinct_on_id(tr.select(*cols).unionByName(ts.select(*cols)))
 
 
 def distinct_applications(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -132,23 +132,40 @@ def _fold_auc(scored: DataFrame) -> float | None:
 
 
 def cross_validate(train: DataFrame, folds: DataFrame, params: dict | None = None,
-                   parallelism: int = 4) -> list[tuple[int, float]]:
+                   parallelism: int = 11) -> list[tuple[int, float]]:
     """Per-fold rank AUC of models trained on the other folds; folds train concurrently."""
+    scores, _ = cross_validate_and_refit(train, folds, params, parallelism=parallelism)
+    return scores
+
+
+def cross_validate_and_refit(train: DataFrame, folds: DataFrame, params: dict | None = None,
+                             score_rows: DataFrame | None = None,
+                             parallelism: int = 11) -> tuple[list[tuple[int, float]], DataFrame | None]:
+    """Per-fold rank AUC, and (when ``score_rows`` is given) the ``(id, prob)`` of a model refit on
+    all of ``train``. The fold fits and the refit are independent, so all of them run
+    concurrently: a boosting round is a handful of small Spark jobs, and interleaving the fits
+    keeps the executors busy while each fit waits on its own jobs."""
     data = train.join(folds.select("id", "fold"), "id").cache()
     fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
 
-    def run(k: int):
+    def run(k: int | None):
+        if k is None:
+            return None, gbt(params).fit(train)
         model = gbt(params).fit(data.where(F.col("fold") != k))
         held = data.where(F.col("fold") == k)
         scored = positive_probability(model, held).join(held.select("id", "label"), "id")
         return k, _fold_auc(scored)
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(run, fold_ids))
+    tasks = list(fold_ids) + ([None] if score_rows is not None else [])
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        results = list(pool.map(run, tasks))
     data.unpersist()
+    scores = [(k, auc) for k, auc in results if k is not None]
     for k, auc in scores:
         log.info("fold %d AUC %.4f", k, auc if auc is not None else float("nan"))
-    return scores
+    refit = [m for k, m in results if k is None]
+    probs = positive_probability(refit[0], score_rows) if refit else None
+    return scores, probs
 
 
 def summarize(scores: list[tuple[int, float]]) -> tuple[float, float]:

@@ -39,8 +39,10 @@ def build_session(master: str | None = None, app_name: str = "fundscope",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stages, as named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as is. Only when it is unset (local runs and tests) a fresh
-    folder under the system temporary directory is created and registered.
+    The cluster's setting is used as is. Only when it is unset on a local master (local runs and
+    tests) a fresh folder under the system temporary directory is created and registered; a
+    cluster without the setting is an error, since a machine-local folder would not survive the
+    loss of the machine and is not visible to other executors.
     """
     sc = spark.sparkContext
     conf_dir = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
@@ -48,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster "
+                         "(stages, stream state and checkpoints are written there)")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="fundscope-ckpt-")

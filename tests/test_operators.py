@@ -104,6 +104,25 @@ def test_percentile_flags_interpolate(spark):
     assert [r.abv_price_90_perc for r in out] == [False, False, False, True, None]
 
 
+def test_exact_percentiles_against_numpy(spark):
+    rng = random.Random(5)
+    # One hot value holding a third of the rows, repeated values, nulls, a one-value series and
+    # an all-null series (made-up values).
+    hot = [("hot", 7.0)] * 300 + [("hot", float(rng.randint(0, 50))) for _ in range(600)] + [("hot", None)] * 5
+    rows = hot + [("one", 2.5), ("none", None)] + [("wide", rng.uniform(-1e6, 1e6)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "series string, x double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0]
+    got = {(r.series, r.p): r.value for r in dist.exact_percentiles(df, probs).collect()}
+    by = defaultdict(list)
+    for k, x in rows:
+        if x is not None:
+            by[k].append(x)
+    assert {k for k, _ in got} == set(by)
+    for k, xs in by.items():
+        for q in probs:
+            assert math.isclose(got[(k, q)], float(np.percentile(xs, q * 100)), rel_tol=1e-12, abs_tol=1e-9), (k, q)
+
+
 def test_stratified_folds_are_balanced(spark):
     rows = [(f"p{i:03d}", 1 if i % 4 else 0) for i in range(157)]
     df = spark.createDataFrame(rows, "id string, project_is_approved int")

@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: wall-clock timestamps are read in UTC, adaptive execution
-# re-plans joins and coalesces or splits skewed shuffle partitions at run time.
+# re-plans joins and coalesces or splits skewed shuffle partitions at run time, and stream state
+# (one entry per application id for deduplication and rollups) lives in RocksDB on local disk
+# with changelog checkpoints, not on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -26,3 +26,13 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys, when present beside the scale
+    folders."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path

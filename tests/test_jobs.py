@@ -176,3 +176,20 @@ def test_cross_validated_quality(spark, sf001):
     mean = sum(aucs) / len(aucs)
     assert math.isclose(summary[0].mean_auc, round(mean, 3), abs_tol=1e-9)
     assert summary[0].mean_auc > 0.55
+
+
+def test_ngram_bag_against_python(spark, sf001):
+    stems = jobs.stemmed_text(spark, sf001).toPandas()
+    got = {(r.id, r.text_column, r.ngram) for r in jobs.ngram_bag(spark, sf001).collect()}
+    word = regex.compile(r"[\p{L}\p{N}_]{2,}")
+    present = defaultdict(dict)
+    for rec in stems.to_dict("records"):
+        toks = word.findall((rec["stem_text"] or "").lower())
+        grams = set(toks) | {f"{a} {b}" for a, b in zip(toks, toks[1:])}
+        present[rec["text_column"]][rec["id"]] = grams
+    expected = set()
+    for column, docs in present.items():
+        df = Counter(g for grams in docs.values() for g in grams)
+        vocab = set(sorted(df, key=lambda g: (-df[g], g))[:jobs.NGRAM_SIZES[column]])
+        expected |= {(id_, column, g) for id_, grams in docs.items() for g in grams & vocab}
+    assert got == expected

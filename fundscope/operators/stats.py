@@ -174,3 +174,9 @@ def correlation_from_moments(n, sx, sy, sxx, syy, sxy):
     vx = sxx - sx * sx / n
     vy = syy - sy * sy / n
     return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+
+
+def correlation_from_centred(n, var_x, var_y, cov_xy):
+    """Pearson r from population variances and covariance as a Column (null when either side is
+    constant or n < 2)."""
+    return F.when((n >= 2) & (var_x > 0) & (var_y > 0), cov_xy / F.sqrt(var_x * var_y))

@@ -244,3 +244,40 @@ def test_p_values_match_student_t():
     r = 2.228139 / math.sqrt(2.228139 ** 2 + 10)
     p = stats.pearson_p_value(np.array([r, 0.0, np.nan]), np.array([12, 30, 30]))
     assert abs(p[0] - 0.05) < 1e-6 and abs(p[1] - 1.0) < 1e-9 and np.isnan(p[2])
+
+
+def test_transform_choice_against_numpy(spark):
+    from fundscope.plans.numeric_features import sample_of, transform_choice_table
+
+    rng = random.Random(11)
+    # Made-up features: one of large magnitude with small spread, one two-valued (its two
+    # transforms tie), one mostly constant with a few missing values.
+    rows = []
+    for i in range(600):
+        label = 1 if rng.random() < 0.8 else 0
+        big = 1.6e9 + rng.randint(0, 3000) + 400 * label
+        two = float(rng.random() < 0.3 + 0.2 * label)
+        flat = None if i % 97 == 0 else (5.0 if rng.random() < 0.95 else 6.0)
+        rows.append((f"p{i:05d}", "train", label, big, two, flat))
+    rows.append(("t00001", "test", None, 1.0, 1.0, 1.0))
+    matrix = spark.createDataFrame(rows, "id string, split string, label int, big double, two double, flat double")
+    names = ["big", "two", "flat"]
+    got = {r.feature: r for r in transform_choice_table(matrix, names).collect()}
+    k = {r.id: r.k for r in matrix.select("id", sample_of().alias("k")).collect()}
+    from fundscope.operators.stats import pearson_p_value
+    for j, name in enumerate(names):
+        ra, rb, pa, pb = [], [], [], []
+        for s in range(10):
+            part = [r for r in rows if r[1] == "train" and k[r[0]] == s]
+            y = np.array([r[2] for r in part], float)
+            x = np.array([0.0 if r[3 + j] is None else r[3 + j] for r in part])
+            for vals, rs, ps in ((1 + x, ra, pa), (1 / (1 + x), rb, pb)):
+                if vals.std() > 0 and y.std() > 0:
+                    r = float(np.corrcoef(vals, y)[0, 1])
+                    rs.append(r)
+                    ps.append(float(pearson_p_value(np.array([r]), np.array([len(y)]))[0]))
+        g = got[name]
+        assert math.isclose(g.corr_plus_one, np.mean(ra), rel_tol=1e-9, abs_tol=1e-12), name
+        assert math.isclose(g.corr_reciprocal, np.mean(rb), rel_tol=1e-6, abs_tol=1e-12), name
+        assert math.isclose(g.p_plus_one, np.mean(pa), rel_tol=1e-6), name
+    assert got["two"].transform == "plus_one"

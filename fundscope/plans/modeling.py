@@ -69,10 +69,17 @@ def dense_features(apps: DataFrame, resources: DataFrame, code_source: DataFrame
                        dt.epoch_nanos(ts).cast("double").alias("epoch"))
     names += DATE_FEATURES
     roll = ru.resource_rollup(resources).select("id", *ROLLUP_FEATURES)
-    with_roll = base.join(roll, "id", "left")
-    names += ROLLUP_FEATURES
     fit_on = code_source if code_source is not None else apps
     dictionary = enc.fit_codes(enc.unpivot(fit_on, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}))
+    if apps.isStreaming:
+        # The static sides of a stream-static join are re-evaluated for every micro-batch; they
+        # are stored once (reliably, in the shared checkpoint folder) so each batch joins stored
+        # rows instead of recomputing the rollup and the dictionaries.
+        checkpoint_root(apps.sparkSession)
+        roll = roll.checkpoint(eager=True)
+        dictionary = dictionary.checkpoint(eager=True)
+    with_roll = base.join(roll, "id", "left")
+    names += ROLLUP_FEATURES
     names += [f"{c}_code" for c in CODE_COLUMNS]
     if apps.isStreaming:
         # A stream is joined to each column's fixed dictionary (stream-static joins, no state).

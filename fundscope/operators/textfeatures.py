@@ -59,9 +59,11 @@ def pattern_counts(texts: DataFrame, text_columns: list[str], patterns: list[str
     all text columns (a compact generated method instead of one per text and pattern).
     """
     long = long_texts(texts, {c: F.col(c) for c in text_columns})
-    low = F.lower(tx.empty_if_null("text"))
-    counts = F.array(*[F.struct(F.lit(p).alias("pattern"), count_matches(low, p).alias("count")) for p in patterns])
-    return (long.select("id", "text_column", F.explode(counts).alias("_p"))
+    # The lower-cased text is its own column, so it is computed once per text, not per pattern.
+    low = long.select("id", "text_column", F.lower(tx.empty_if_null("text")).alias("_low"))
+    counts = F.array(*[F.struct(F.lit(p).alias("pattern"), count_matches(F.col("_low"), p).alias("count"))
+                       for p in patterns])
+    return (low.select("id", "text_column", F.explode(counts).alias("_p"))
             .select("id", "text_column", "_p.pattern", "_p.count"))
 
 

@@ -72,3 +72,31 @@ def test_stage_is_reused(spark, sf0001):
     folders = os.listdir(root)
     b = jobs.resource_rollup_stage(spark, sf0001, root)
     assert os.listdir(root) == folders and a.count() == b.count()
+
+
+def test_stream_scoring_features_equal_batch_features(spark, sf0001):
+    from fundscope.plans import modeling as md
+
+    train = tables.distinct_train(tables.train_applications(spark, sf0001)).withColumn("split", F.lit("train"))
+    resources = tables.resources(spark, sf0001)
+    stream = (streams.read_stream(spark, sf0001, "test_applications").withColumn("split", F.lit("test"))
+              .withColumn("project_is_approved", F.lit(None).cast("int")))
+    sdense, names = md.dense_features(stream, resources, code_source=train)
+    root = tempfile.mkdtemp(prefix="stream-features-")
+    q = (sdense.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "checkpoint"))
+         .option("path", os.path.join(root, "rows")).outputMode("append").start())
+    streams.run_to_end(q)
+    got = spark.read.schema(sdense.schema).parquet(os.path.join(root, "rows")).select("id", *names)
+    batch = (tables.test_applications(spark, sf0001).withColumn("split", F.lit("test"))
+             .withColumn("project_is_approved", F.lit(None).cast("int")))
+    bdense, _ = md.dense_features(batch, resources, code_source=train)
+    assert got.count() == batch.count()
+    assert _same(got, bdense.select("id", *names))
+
+
+def test_stream_scoring_scores_every_test_application_once(spark, sf0001):
+    scores = streams.streaming_approval_scoring(spark, sf0001, state_dir=tempfile.mkdtemp(prefix="stream-scores-"))
+    rows = scores.collect()
+    ids = [r.id for r in rows]
+    assert sorted(ids) == sorted(tables.test_applications(spark, sf0001).select("id").toPandas()["id"])
+    assert all(0.0 <= r.prob <= 1.0 for r in rows)

@@ -168,14 +168,6 @@ def p_value_udf(r: pd.Series, n: pd.Series) -> pd.Series:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def correlation_from_moments(n, sx, sy, sxx, syy, sxy):
-    """Pearson r from sums as a Column (null when either side is constant or n < 2)."""
-    cov = sxy - sx * sy / n
-    vx = sxx - sx * sx / n
-    vy = syy - sy * sy / n
-    return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-
-
 def correlation_from_centred(n, var_x, var_y, cov_xy):
     """Pearson r from population variances and covariance as a Column (null when either side is
     constant or n < 2)."""

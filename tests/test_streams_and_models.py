@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators import rollups
 from fundscope.plans import jobs
-from fundscope.plans.numeric_features import GRAM_SCHEMA, _gram_partials
+from fundscope.plans.numeric_features import GRAM_SCHEMA, _gram_partials, pair_correlations, sample_shifts
 from fundscope.sources import tables
 from fundscope.streaming import jobs as streams
 
@@ -49,21 +49,31 @@ def test_daily_counts_equal_batch(spark, sf0001):
     assert _same(out, ref)
 
 
-def test_gram_pair_correlations_match_direct(spark):
+def test_pair_correlations_match_direct(spark):
     rng = np.random.default_rng(0)
-    n, names = 200, ["x0", "x1", "x2", "x3"]
-    pdf = pd.DataFrame(rng.normal(size=(n, 4)), columns=names)
+    n, names = 300, ["x0", "x1", "big", "flat", "const"]
+    # Made-up features: two ordinary ones, one of large magnitude with small spread, one nearly
+    # constant (spread 1e-7 of its value) and one constant; a few missing values.
+    pdf = pd.DataFrame(rng.normal(size=(n, 2)), columns=names[:2])
+    pdf["big"] = 1.6e9 + rng.integers(0, 3000, n)
+    pdf["flat"] = 0.93 + 1e-7 * rng.integers(0, 2, n)
+    pdf["const"] = 2.5
+    pdf.loc[::37, "x1"] = np.nan
     pdf["label"] = (rng.random(n) < 0.4).astype(int)
-    pdf["k"] = 0
+    pdf["k"] = (np.arange(n) % 2).astype("int32")
     df = spark.createDataFrame(pdf).repartition(3)
-    sums = df.mapInPandas(_gram_partials(names), GRAM_SCHEMA).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sy", "syy", "sv", "svv", "svy")]).toPandas()
-    for row in sums.itertuples():
-        v = pdf[names[row.i]] * pdf[names[row.j]]
-        direct = np.corrcoef(v, pdf["label"])[0, 1]
-        cov = row.svy - row.sv * row.sy / row.n
-        r = cov / np.sqrt((row.svv - row.sv ** 2 / row.n) * (row.syy - row.sy ** 2 / row.n))
-        assert abs(r - direct) < 1e-9
+    shifts = sample_shifts(df, names)
+    got = pair_correlations(df.mapInPandas(_gram_partials(names, shifts), GRAM_SCHEMA)).toPandas()
+    assert len(got) == 2 * len(names) * (len(names) - 1) // 2
+    filled = pdf.fillna(0.0)
+    for row in got.itertuples():
+        part = filled[filled["k"] == row.k]
+        v = part[names[row.i]].to_numpy() * part[names[row.j]].to_numpy()
+        if np.std(v) == 0:
+            assert row.r is None or np.isnan(row.r)
+            continue
+        direct = np.corrcoef(v, part["label"])[0, 1]
+        assert abs(row.r - direct) < 1e-7, (names[row.i], names[row.j], row.r, direct)
 
 
 def test_stage_is_reused(spark, sf0001):

@@ -36,3 +36,12 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables beside the scale folders")
     return path
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def small_dir(request) -> str:
+    """The smallest scale folder, and the odd tables when present."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

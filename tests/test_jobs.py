@@ -71,10 +71,10 @@ def _as_text(v):
     return str(v)
 
 
-def test_table_profile_against_pandas(spark, sf0001):
-    got = {(r.table_name, r.column_name): r for r in jobs.table_profile(spark, sf0001).collect()}
+def test_table_profile_against_pandas(spark, small_dir):
+    got = {(r.table_name, r.column_name): r for r in jobs.table_profile(spark, small_dir).collect()}
     for name in ("train_applications", "test_applications", "resources"):
-        df = _frame(sf0001, name)
+        df = _frame(small_dir, name)
         for c in df.columns:
             r = got[(name, c)]
             col = df[c]
@@ -87,13 +87,13 @@ def test_table_profile_against_pandas(spark, sf0001):
             assert (r.min_value, r.max_value) == (_as_text(lo), _as_text(hi)), (name, c)
 
 
-def test_application_ingest_round_trip_and_rerun(spark, sf0001):
+def test_application_ingest_round_trip_and_rerun(spark, small_dir):
     out = tempfile.mkdtemp(prefix="ingest-")
     target = os.path.join(out, "applications")
-    first = jobs.application_ingest(spark, sf0001, out_dir=target)
+    first = jobs.application_ingest(spark, small_dir, out_dir=target)
     rows = {r.id: r.asDict() for r in first.collect()}
-    assert len(rows) == first.count() == len(_all_ids(sf0001))
-    train = _frame(sf0001, "train_applications").drop_duplicates()
+    assert len(rows) == first.count() == len(_all_ids(small_dir))
+    train = _frame(small_dir, "train_applications").drop_duplicates()
     assert train["id"].is_unique
     for rec in train.to_dict("records"):
         got = rows[rec["id"]]
@@ -101,14 +101,14 @@ def test_application_ingest_round_trip_and_rerun(spark, sf0001):
         assert got["project_essay_1"] == rec["project_essay_1"] and got["project_title"] == rec["project_title"]
     assert {r["split"] for r in rows.values()} == {"train", "test"}
     assert all(r["project_is_approved"] is None for r in rows.values() if r["split"] == "test")
-    again = {r.id: r.asDict() for r in jobs.application_ingest(spark, sf0001, out_dir=target).collect()}
+    again = {r.id: r.asDict() for r in jobs.application_ingest(spark, small_dir, out_dir=target).collect()}
     assert again == rows
 
 
-def test_sparse_text_lines_round_trip(spark, sf0001):
+def test_sparse_text_lines_round_trip(spark, small_dir):
     out = tempfile.mkdtemp(prefix="lines-")
-    lines = {r.id: (r.split, r.line) for r in numeric_features.sparse_text_lines(spark, sf0001, out_dir=out).collect()}
-    hot = jobs.multi_hot_categories(spark, sf0001).collect()
+    lines = {r.id: (r.split, r.line) for r in numeric_features.sparse_text_lines(spark, small_dir, out_dir=out).collect()}
+    hot = jobs.multi_hot_categories(spark, small_dir).collect()
     order = ["teacher_prefix", "school_state", "project_grade_category", "project_subject_categories",
              "project_subject_subcategories"]
     width = defaultdict(int)
@@ -121,8 +121,8 @@ def test_sparse_text_lines_round_trip(spark, sf0001):
     expected = defaultdict(set)
     for r in hot:
         expected[r.id].add(offset[r.column_name] + r.feature_index)
-    labels = dict(zip(_frame(sf0001, "train_applications")["id"], _frame(sf0001, "train_applications")["project_is_approved"]))
-    assert set(lines) == _all_ids(sf0001)
+    labels = dict(zip(_frame(small_dir, "train_applications")["id"], _frame(small_dir, "train_applications")["project_is_approved"]))
+    assert set(lines) == _all_ids(small_dir)
     for id_, (split, line) in lines.items():
         parts = line.split(" ") if line else []
         if split == "train":
@@ -134,9 +134,9 @@ def test_sparse_text_lines_round_trip(spark, sf0001):
         assert set(idx) == expected[id_], id_
 
 
-def test_stemmed_text_against_python(spark, sf0001):
-    texts = inputs.five_texts(spark, sf0001).toPandas()
-    got = {(r.id, r.text_column): r.stem_text for r in jobs.stemmed_text(spark, sf0001).collect()}
+def test_stemmed_text_against_python(spark, small_dir):
+    texts = inputs.five_texts(spark, small_dir).toPandas()
+    got = {(r.id, r.text_column): r.stem_text for r in jobs.stemmed_text(spark, small_dir).collect()}
     split = regex.compile(r"[^\p{L}\p{N}_]")
     checked = 0
     for rec in texts.to_dict("records"):
@@ -148,14 +148,14 @@ def test_stemmed_text_against_python(spark, sf0001):
     assert checked == len(got)
 
 
-def test_mapper_features_agree_with_their_parts(spark, sf0001):
-    mapper = {r.id: r for r in jobs.mapper_features(spark, sf0001).collect()}
-    dates = {r.id: r for r in jobs.datetime_features(spark, sf0001).collect()}
-    stats = {r.id: r for r in jobs.text_stats(spark, sf0001).collect()}
+def test_mapper_features_agree_with_their_parts(spark, small_dir):
+    mapper = {r.id: r for r in jobs.mapper_features(spark, small_dir).collect()}
+    dates = {r.id: r for r in jobs.datetime_features(spark, small_dir).collect()}
+    stats = {r.id: r for r in jobs.text_stats(spark, small_dir).collect()}
     codes = defaultdict(dict)
-    for r in jobs.label_encoding(spark, sf0001).collect():
+    for r in jobs.label_encoding(spark, small_dir).collect():
         codes[r.id][r.column_name] = r.code
-    assert set(mapper) == set(dates) == _all_ids(sf0001)
+    assert set(mapper) == set(dates) == _all_ids(small_dir)
     for id_, m in mapper.items():
         for f in ("year", "month", "day", "quarter", "weekday", "hour", "minute"):
             assert m[f] == dates[id_][f]

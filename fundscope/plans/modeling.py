@@ -41,9 +41,13 @@ CODE_COLUMNS = ["teacher_id", "teacher_prefix", "school_state", "project_grade_c
 DATE_FEATURES = ["year", "month", "day", "weekday", "hour", "minute", "epoch"]
 
 # Boosted-tree settings of the tuned jobs: learning rate 0.025, at most 100 rounds, 85 % row and
-# feature sampling, depth 4.
+# feature sampling, depth 4, and at least 20 rows per leaf (the usual leaf-size floor of
+# leaf-wise boosting libraries, which the tuned settings leave at its default).
 TUNED_GBT = {"stepSize": 0.025, "maxIter": 100, "subsamplingRate": 0.85,
-             "featureSubsetStrategy": "0.85", "maxDepth": 4}
+             "featureSubsetStrategy": "0.85", "maxDepth": 4, "minInstancesPerNode": 20}
+# The stand-alone job bounds trees by 31 leaves rather than by depth; depth 5 (at most 32 leaves)
+# is the closest level-wise bound.
+FOLD_GBT = dict(TUNED_GBT, maxDepth=5)
 
 
 def _essay(prefix: str = "project_essay_") -> F.Column:

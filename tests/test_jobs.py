@@ -193,3 +193,20 @@ def test_ngram_bag_against_python(spark, sf001):
         vocab = set(sorted(df, key=lambda g: (-df[g], g))[:jobs.NGRAM_SIZES[column]])
         expected |= {(id_, column, g) for id_, grams in docs.items() for g in grams & vocab}
     assert got == expected
+
+
+def test_fold_models_average_and_importances(spark, sf0001):
+    probs = model_jobs.fold_averaged_prediction(spark, sf0001).collect()
+    test_ids = set(_frame(sf0001, "test_applications")["id"])
+    assert {r.id for r in probs} == test_ids and len(probs) == len(test_ids)
+    assert all(r.n_models == 5 and 0.0 <= r.prob <= 1.0 for r in probs)
+    top = model_jobs.feature_importance(spark, sf0001).collect()
+    assert 0 < len(top) <= 60
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    keys = [(-r.importance, r.feature) for r in top]
+    assert keys == sorted(keys) and all(r.importance > 0 for r in top)
+    sub = model_jobs.approval_submission_write(spark, sf0001).collect()
+    template = _frame(sf0001, "sample_submission")
+    assert sorted(r.id for r in sub) == sorted(template["id"])
+    by_id = {r.id: r.prob for r in probs}
+    assert all(abs(r.project_is_approved - by_id[r.id]) < 1e-12 for r in sub)

@@ -202,11 +202,5 @@ def write_submission(template: DataFrame, probs: DataFrame, out_dir: str, name:
     return sub.sparkSession.read.schema("id string, project_is_approved double").option("header", True).csv(path)
 
 
-def fit_and_score(framed: DataFrame, params: dict | None = None) -> DataFrame:
-    """Refit on all labelled rows and score every unlabelled row: ``(id, prob)``."""
-    model = gbt(params).fit(framed.where(F.col("split") == "train"))
-    return positive_probability(model, framed.where(F.col("split") == "test"))
-
-
 def submissions_dir(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "fundscope", "submissions")

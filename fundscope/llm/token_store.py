@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import chain
 from operator import or_
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundscope.llm.shared import send_package
+from fundscope.llm.token_count import byte_symbols
 
 # Documents whose ids train the compression dictionary, and how many bytes of each.
 SAMPLE_DOCS, SAMPLE_BYTES = 1000, 4096
@@ -34,57 +35,84 @@ DICTIONARY_BYTES = 65536
 BLOCK_BYTES = 1 << 20
 # Words whose ids a Python worker remembers.
 KNOWN_WORDS = 600_000
+# Letters, and ASCII signs after them (an apostrophe may begin a contraction).
+WORD_AND_SIGNS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]*)")
 
 BLOCKS = ("part int, first_id long, last_id long, dictionary string, width int, n_tokens long, "
           "ids array<long>, starts array<long>, offsets array<int>, payload binary")
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once.
+    """Encodes texts with the tokenizers library, each distinct word once, as little-endian unsigned
+    integers of ``width`` bytes.
 
     Words between blanks or line breaks can be encoded apart if the tokenizer never lets a token
     cross them; otherwise whole texts are encoded.
     """
 
-    def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
-        trial = ["Some", "words,", "12", "apart.", "It's"]
-        alone = [self._encode(w) for w in trial]
-        self.by_word = self._encode(" ".join(trial)) == [*chain(*alone)] == self._encode(" \n".join(trial))
-        # Plain words skip the general path if the model gives the same ids for them.
-        self.plain = regex.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)") if self._simple(("Some", "")) == alone[0] and self._simple(("words", ",")) == alone[1] else regex.compile(r"(?!)")
-
-    def _encode(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
-
-    def _simple(self, parts: Iterable[str]) -> list[int]:
-        return [t.id for part in parts if part for t in self.library.model.tokenize(part.lower())]
-
-    def encode(self, text: str) -> list[int]:
+    def __init__(self, path: str, width: int):
+        self.library, self.kind = Tokenizer.from_file(path), f"<u{width}"
+        self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+        # Byte-level models read each byte as a printable character.
+        self.visible = {b: c for c, b in byte_symbols().items()}
+        trial = ["Some", "words,", "Élan", "12", "apart!?", "It's", "wäre."]
+        self.by_word = self._encode(" \n".join(trial)) == b"".join(map(self._encode, trial)) == self._encode(" ".join(trial))
+        # Letters with signs after them go straight to the model if it then gives the same ids.
+        self.plain = WORD_AND_SIGNS
+        if not self.by_word or any(self._word(w) != self._encode(w) for w in trial):
+            self.plain = regex.compile(r"(?!)")
+
+    def _ids(self, ids: Iterable[int]) -> bytes:
+        return np.fromiter(ids, self.kind).tobytes()
+
+    def _encode(self, text: str) -> bytes:
+        return self._ids(self.library.encode(text, add_special_tokens=False).ids)
+
+    def _piece(self, piece: str) -> bytes:
+        found = self.letters.get(piece)
+        if found is None:
+            shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.visible)
+            found = self.letters[piece] = self._ids([t.id for t in self.library.model.tokenize(shown)])
+        return found
+
+    def _word(self, word: str) -> bytes:
+        match = self.plain.fullmatch(word)
+        if not match:
+            return self._encode(word)
+        letters, signs = match.groups()
+        if letters.isascii():
+            letters = letters.lower()
+        else:
+            letters = unicodedata.normalize("NFC", letters).replace("Σ", "σ")
+            if len(letters) != len(letters := letters.lower()):  # a lower-case form with marks that are no letters
+                return self._encode(word)
+        return self._piece(letters) + self._piece(signs) if signs else self._piece(letters)
+
+    def encode(self, text: str) -> bytes:
         if not self.by_word or "<|" in text:
             return self._encode(text)
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
+            self.letters.clear()
             new = set(words)
         for word in new:
-            match = self.plain.fullmatch(word)
-            self.known[word] = tuple(self._simple(match.groups()) if match else self._encode(word))
-        return [*chain.from_iterable(map(self.known.__getitem__, words))]
+            self.known[word] = self._word(word)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(1)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, width: int) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, width)
 
 
 def encoded(texts: pd.Series, tokenizer: str, end_id: int, width: int) -> list[bytes]:
-    """Each text's ids and ``end_id``, as little-endian unsigned integers of ``width`` bytes."""
-    encode, kind = word_encoder(tokenizer).encode, f"<u{width}"
-    return [np.array([*encode(text), end_id], kind).tobytes() for text in texts.fillna("")]
+    """Each text's ids and ``end_id``."""
+    encode, end = word_encoder(tokenizer, width).encode, end_id.to_bytes(width, "little")
+    return [encode(text) + end for text in texts.fillna("")]
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int, width: int) -> bytes:
@@ -177,19 +205,20 @@ def read_tokens(spark: SparkSession, path: str, keys: list[int] | None = None) -
     if keys is not None:
         blocks = blocks.where(reduce(or_, [(F.col("first_id") <= k) & (F.col("last_id") >= k) for k in keys], F.lit(False)))
 
-    @F.pandas_udf("binary")
-    def expand(frames: pd.Series, width: pd.Series, dictionary: pd.Series) -> pd.Series:
+    def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, data = shared.value
-        if (dictionary != name).any():
-            raise ValueError("a block was compressed with another dictionary")
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data) if data else None)
-        return pd.Series([np.frombuffer(reader.decompress(x), f"<u{w}").astype("<u4").tobytes()
-                          for x, w in zip(frames, width, strict=True)])
+        for rows in frames:
+            if (rows["dictionary"] != name).any():
+                raise ValueError("a block was compressed with another dictionary")
+            ids = [np.frombuffer(reader.decompress(x), f"<u{w}").astype("<u4").tobytes() for x, w in zip(rows["frame"], rows["width"], strict=True)]
+            yield pd.DataFrame({"id": rows["id"], "start": rows["start"], "ids": ids})
 
     docs = blocks.join(spark.read.parquet(os.path.join(path, "parts")), "part").select(
         "tokens_before", "starts", "offsets", "payload", "width", "dictionary", F.posexplode("ids").alias("i", "id"))
     if keys is not None:
         docs = docs.where(F.col("id").isin(keys))
     begin, end = F.get("offsets", F.col("i")), F.get("offsets", F.col("i") + 1)
-    return docs.select("id", (F.col("tokens_before") + F.get("starts", F.col("i"))).alias("start"),
-                       expand(F.substring("payload", begin + 1, end - begin), F.col("width"), F.col("dictionary")).alias("ids"))
+    docs = docs.select("id", (F.col("tokens_before") + F.get("starts", F.col("i"))).alias("start"), "width", "dictionary",
+                       F.substring("payload", begin + 1, end - begin).alias("frame"))
+    return docs.mapInPandas(expand, "id long, start long, ids binary")

@@ -33,14 +33,14 @@ def test_transducer_counts_like_the_library(transducer, texts):
 @settings(max_examples=100, deadline=None)
 @given(st.text(st.sampled_from("abehinorstTH'' \n.,!19éÉßΣ日́ <|>"), max_size=80))
 def test_word_encoder_gives_the_library_ids(text):
-    encoder = WordEncoder(WORDS)
-    assert encoder.by_word and encoder.encode(text) == library_ids(text)
+    encoder = WordEncoder(WORDS, 2)
+    assert encoder.by_word and encoder.plain.fullmatch("word.") and np.frombuffer(encoder.encode(text), "<u2").tolist() == library_ids(text)
 
 
 def test_tokenizer_whose_tokens_cross_blanks_encodes_whole_texts(tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     text = "Some words,  apart \n and so on."
-    assert WordEncoder(path).encode(text) == Tokenizer.from_file(path).encode(text).ids
+    assert np.frombuffer(WordEncoder(path, 4).encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text).ids
 
 
 def test_states_are_rebuilt_and_long_texts_cut(transducer, documents, monkeypatch):

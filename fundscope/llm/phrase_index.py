@@ -2,8 +2,9 @@
 
 The index holds postings (term, document, position) of the training words. Common words fill most
 of a full index and tell little, so each phrase is looked up by its rarest terms, and only their
-postings are stored. A posting minus the term's offset in the phrase is where the phrase would have
-to start; starts on which the lists of all its rare terms agree are then checked word by word.
+postings are stored, each with the words on either side. A posting minus the term's offset in the
+phrase is where the phrase would have to start; starts on which the lists of all its rare terms and
+of their neighbours agree are then checked word by word.
 The same postings answer proximity searches, where terms have to be near each other in any order.
 All steps are DataFrame expressions.
 """
@@ -61,14 +62,22 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame, per_phrase: int = RARE_TER
 
 
 def build_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The stored index: ``(term, doc, at)`` of every occurrence of ``terms`` (term)."""
-    return stored(tokens(docs).join(stored(terms.select("term").distinct(), "rare-terms"), "term"), "postings")
+    """The stored index: ``(term, doc, at, before, after)`` for every occurrence of ``terms`` (term),
+    with the words next to it."""
+    split = docs.select("doc", words("text").alias("w"))
+    every = split.select("doc", "w", F.posexplode("w").alias("at", "term")).select(
+        "term", "doc", "at", F.get("w", F.col("at") - 1).alias("before"), F.get("w", F.col("at") + 1).alias("after"))
+    return stored(every.join(stored(terms.select("term").distinct(), "rare-terms"), "term"), "postings")
 
 
 def exact_matches(docs: DataFrame, postings: DataFrame, phrases: DataFrame, rare: DataFrame) -> DataFrame:
     """``(phrase, doc, start, length)`` of every occurrence of a phrase."""
     needed = rare.groupBy("phrase").agg(F.count("*").alias("needed"))
-    starts = postings.join(rare, "term").groupBy("phrase", "doc", (F.col("at") - F.col("offset")).alias("start")).agg(
+    # The phrase's own words next to each rare term; null beyond its ends, where any word may stand.
+    wanted = rare.join(phrases.select("phrase", "terms").distinct(), "phrase").select(
+        "phrase", "term", "offset", F.get("terms", F.col("offset") - 1).alias("left"), F.get("terms", F.col("offset") + 1).alias("right"))
+    hits = postings.join(stored(wanted, "rare-term-places"), "term").where("(left is null or left = before) and (right is null or right = after)")
+    starts = hits.groupBy("phrase", "doc", (F.col("at") - F.col("offset")).alias("start")).agg(
         F.count_distinct("offset").alias("agreed")).where("start >= 0")
     starts = stored(starts.join(needed, "phrase").where("agreed = needed").select("phrase", "doc", "start"), "phrase-starts")
     expected = starts.join(phrases.select("phrase", "terms").distinct(), "phrase").select(

@@ -10,7 +10,7 @@ from fundscope.llm.language import UNDETERMINED, fit_languages, predict_language
 from fundscope.llm.mixing import mix
 from fundscope.llm.phrase_index import contamination
 from fundscope.llm.sharding import assign_shards
-from fundscope.llm.shared import stored, unused
+from fundscope.llm.shared import broadcast_if_small, stored, unused
 from fundscope.llm.simhash import drop_near_duplicates
 from fundscope.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
     hit, = unused(docs, "hit")
     gone = stored(found.where("contaminated").select(F.col("doc_id").alias(hit)).distinct(), "contaminated-ids")
-    return docs.join(gone, F.col("doc_id") == F.col(hit), "left_anti")
+    return docs.join(broadcast_if_small(gone), F.col("doc_id") == F.col(hit), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

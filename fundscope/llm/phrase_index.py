@@ -2,9 +2,9 @@
 
 The index holds postings (term, document, position) of the training words. Common words fill most
 of a full index and tell little, so each phrase is looked up by its rarest terms, and only their
-postings are stored, each with the words on either side. A posting minus the term's offset in the
-phrase is where the phrase would have to start; starts on which the lists of all its rare terms and
-of their neighbours agree are then checked word by word.
+postings are stored, each with the words around it. A posting minus the term's offset in the phrase
+is where the phrase would have to start; a start counts if the words around it are the
+phrase's own and the lists of all its rare terms agree. Documents are only scanned, never shuffled.
 The same postings answer proximity searches, where terms have to be near each other in any order.
 All steps are DataFrame expressions.
 """
@@ -12,6 +12,8 @@ All steps are DataFrame expressions.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from fundscope.llm.shared import stored
 
 # ASCII letters and digits, and every sign beyond ASCII, form words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms that are broadcast at once; with more, the documents are scanned again for each further block.
+BLOCK_TERMS = 500_000
 # Rare terms that have to agree on a phrase's start before its other words are read.
 RARE_TERMS = 2
 
@@ -44,16 +48,25 @@ def phrases_of(items: DataFrame, length: int, key: str = "item_id", text: str =
 
 
 def tokens(docs: DataFrame) -> DataFrame:
-    """``(doc, at, term)`` for every word of ``docs`` (doc, text), positions from 0."""
-    return docs.select("doc", F.posexplode(words("text")).alias("at", "term"))
+    """``(doc, w, at, term)`` for every word of ``docs`` (doc, text), with all words of its text in
+    ``w`` and positions from 0."""
+    return docs.select("doc", words("text").alias("w")).select("doc", "w", F.posexplode("w").alias("at", "term"))
+
+
+def in_blocks(wanted: DataFrame, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``use`` applied to blocks of ``wanted`` (term, ...) that are small enough to broadcast, as one."""
+    wanted = stored(wanted, "wanted-terms")
+    blocks = max(1, -(-wanted.count() // BLOCK_TERMS))
+    block = F.pmod(F.xxhash64("term"), F.lit(blocks))
+    return reduce(DataFrame.union, [use(F.broadcast(wanted.where(block == i))) for i in range(blocks)])
 
 
 def rarest_terms(docs: DataFrame, phrases: DataFrame, per_phrase: int = RARE_TERMS) -> DataFrame:
     """``(phrase, term, offset)`` of the terms of each phrase that the training documents hold least
     often. Phrases with a term that no document holds are left out: they cannot occur."""
     terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")).distinct()
-    wanted = stored(terms.select("term").distinct(), "phrase-terms")
-    counts = stored(tokens(docs).join(wanted, "term").groupBy("term").count(), "term-counts")
+    counts = in_blocks(terms.select("term").distinct(), lambda block: tokens(docs).select("term").join(block, "term").groupBy("term").count())
+    counts = stored(counts, "term-counts")
     known = terms.join(counts, "term")
     whole = F.count("*").over(Window.partitionBy("phrase")) == F.col("length")
     rank = F.row_number().over(Window.partitionBy("phrase").orderBy("count", "term", "offset"))
@@ -61,31 +74,35 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame, per_phrase: int = RARE_TER
         F.col("whole") & (F.col("rank") <= per_phrase)).select("phrase", "term", "offset")
 
 
-def build_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The stored index: ``(term, doc, at, before, after)`` for every occurrence of ``terms`` (term),
-    with the words next to it."""
-    split = docs.select("doc", words("text").alias("w"))
-    every = split.select("doc", "w", F.posexplode("w").alias("at", "term")).select(
-        "term", "doc", "at", F.get("w", F.col("at") - 1).alias("before"), F.get("w", F.col("at") + 1).alias("after"))
-    return stored(every.join(stored(terms.select("term").distinct(), "rare-terms"), "term"), "postings")
-
-
-def exact_matches(docs: DataFrame, postings: DataFrame, phrases: DataFrame, rare: DataFrame) -> DataFrame:
-    """``(phrase, doc, start, length)`` of every occurrence of a phrase."""
-    needed = rare.groupBy("phrase").agg(F.count("*").alias("needed"))
-    # The phrase's own words next to each rare term; null beyond its ends, where any word may stand.
-    wanted = rare.join(phrases.select("phrase", "terms").distinct(), "phrase").select(
-        "phrase", "term", "offset", F.get("terms", F.col("offset") - 1).alias("left"), F.get("terms", F.col("offset") + 1).alias("right"))
-    hits = postings.join(stored(wanted, "rare-term-places"), "term").where("(left is null or left = before) and (right is null or right = after)")
-    starts = hits.groupBy("phrase", "doc", (F.col("at") - F.col("offset")).alias("start")).agg(
-        F.count_distinct("offset").alias("agreed")).where("start >= 0")
-    starts = stored(starts.join(needed, "phrase").where("agreed = needed").select("phrase", "doc", "start"), "phrase-starts")
-    expected = starts.join(phrases.select("phrase", "terms").distinct(), "phrase").select(
-        "phrase", "doc", "start", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    # Only documents with a possible occurrence are read again.
-    found = tokens(docs.join(starts.select("doc").distinct(), "doc", "left_semi")).distinct()
-    return expected.withColumn("at", F.col("start") + F.col("offset")).join(found, ["doc", "at", "term"]).groupBy(
-        "phrase", "doc", "start", "length").count().where("count = length").drop("count")
+def build_postings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """The stored index: ``(term, doc, at, first, around)`` for the occurrences of the terms of
+    ``places`` (term, left, right) between their neighbours, where a missing neighbour stands for any.
+    ``around`` holds the words up to ``reach`` before and after, from position ``first`` on."""
+    def find(block: DataFrame) -> DataFrame:
+        every, at = tokens(docs), F.col("at")
+        fits = [F.coalesce(block[side] == F.get("w", at + step), block[side].isNull()) for side, step in (("left", -1), ("right", 1))]
+        first = F.greatest(at - reach, F.lit(0))
+        return every.join(block, (every["term"] == block["term"]) & fits[0] & fits[1], "left_semi").select(
+            "term", "doc", "at", first.alias("first"), F.slice("w", first + 1, at + reach + 1 - first).alias("around"))
+
+    # Blocks are cut by term, so no occurrence comes twice.
+    return stored(in_blocks(places.select("term", "left", "right").distinct(), find), "postings")
+
+
+def rare_places(phrases: DataFrame, rare: DataFrame) -> DataFrame:
+    """``(phrase, terms, term, offset, left, right)``: each rare term between its phrase's own words;
+    ``left`` and ``right`` are null at the phrase's ends."""
+    return rare.join(phrases.select("phrase", "terms").distinct(), "phrase").select(
+        "phrase", "terms", "term", "offset", F.get("terms", F.col("offset") - 1).alias("left"), F.get("terms", F.col("offset") + 1).alias("right"))
+
+
+def exact_matches(postings: DataFrame, places: DataFrame) -> DataFrame:
+    """``(phrase, doc, start, length)`` of every occurrence of a phrase of ``rare_places``."""
+    start = F.col("at") - F.col("offset")
+    needed = places.groupBy("phrase").agg(F.count("*").alias("needed"))
+    hits = postings.join(places, "term").where((start >= F.col("first")) & (F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.size("terms")) == F.col("terms")))
+    agreed = hits.groupBy("phrase", "doc", start.alias("start"), F.size("terms").alias("length")).agg(F.count_distinct("offset").alias("agreed"))
+    return agreed.join(needed, "phrase").where("agreed = needed").select("phrase", "doc", "start", "length")
 
 
 def near_matches(postings: DataFrame, rare: DataFrame, within: int) -> DataFrame:
@@ -112,8 +129,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, key: str
     """
     own = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("doc"), F.col(key).alias("id"), "text")
     phrases = stored(phrases_of(items, length, item_key), "phrases")
-    rare = stored(rarest_terms(own, phrases), "phrase-rare-terms")
-    matches = stored(exact_matches(own, build_postings(own, rare), phrases, rare), "phrase-matches")
+    places = stored(rare_places(phrases, rarest_terms(own, phrases)), "rare-term-places")
+    matches = stored(exact_matches(build_postings(own, places, length - 1), places), "phrase-matches")
     hits = matches.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()
     hits = hits.groupBy("doc").agg(F.count("*").alias("n_hit"))
     held = matches.select("doc", "phrase").distinct().join(phrases.select("phrase", "item"), "phrase").groupBy("doc").agg(

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.shared import send_package, stored, unused
+from fundscope.llm.shared import broadcast_if_small, send_package, stored, unused
 
 # A sentence ends after these signs or at a line break and keeps the white space that follows.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s)|\n)\s*|[^.!?\n]*[.!?]+|[^.!?\n]+")
@@ -75,5 +75,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", te
             result.append((kept, len(sentences), int(drop[:-1].sum())))
         return pd.DataFrame(result, columns=["text", "sentences", "removed"])
 
-    rows = docs.join(cuts, F.col(key) == F.col(own), "left").withColumn(own, cut(F.col(text), F.col(gone)))
+    rows = docs.join(broadcast_if_small(cuts), F.col(key) == F.col(own), "left").withColumn(own, cut(F.col(text), F.col(gone)))
     return rows.withColumns({text: F.col(own)["text"], counts[0]: F.col(own)["sentences"], counts[1]: F.col(own)["removed"]}).drop(own, gone)

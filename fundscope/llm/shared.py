@@ -8,12 +8,14 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import fundscope
 from fundscope.session import work_dir
 from fundscope.sources.stage import fs_path
 
 PACKAGE = Path(fundscope.__file__).parent
+BROADCAST_BYTES = 32 << 20
 served: set[str] = set()  # applications that have the package
 
 
@@ -28,6 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if its values take at most ``BROADCAST_BYTES``, so that the other
+    side of a join need not be shuffled. A larger ``df`` is joined by a shuffle."""
+    width = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) if kind in ("string", "binary") else F.lit(8) for c, kind in df.dtypes]
+    size = df.agg(F.sum(sum(width[1:], width[0]).cast("long"))).first()[0]
+    return F.broadcast(df) if (size or 0) <= BROADCAST_BYTES else df
+
+
 def unused(df: DataFrame, *names: str) -> list[str]:
     """``names``, each lengthened until ``df`` has no such column."""
     taken, found = {c.lower() for c in df.columns}, []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.llm.components import components
-from fundscope.llm.shared import send_package, stored, unused
+from fundscope.llm.shared import broadcast_if_small, send_package, stored, unused
 
 SEGMENTS = 32  # of two bits each
 FREE_BLOCKS = 3
@@ -141,4 +141,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, key
     groups = simhash_groups(docs, width, distance, key, text)
     gone, = unused(docs, "gone")
     extra = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias(gone)).distinct()
-    return docs.join(stored(extra, "near-duplicates"), F.col(key) == F.col(gone), "left_anti")
+    return docs.join(broadcast_if_small(stored(extra, "near-duplicates")), F.col(key) == F.col(gone), "left_anti")

@@ -47,7 +47,9 @@ def check_contamination(docs, items, length=10):
     return sum(r.contaminated for r in rows)
 
 
-def test_contamination(spark, documents, odd_documents, no_documents):
+@pytest.mark.parametrize("block", [500_000, 900])
+def test_contamination(spark, documents, odd_documents, no_documents, monkeypatch, block):
+    monkeypatch.setattr(pi, "BLOCK_TERMS", block)
     items = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "benchmark")
     assert check_contamination(documents, items) > 0
     # Made-up items: short, empty, missing, repeated, and made of one word again and again.
@@ -61,7 +63,8 @@ def test_contamination(spark, documents, odd_documents, no_documents):
 def test_near_matches(spark):
     docs = spark.createDataFrame([(1, "red x green x x blue"), (2, "blue green red"), (3, "red x x x x x x x x green blue"), (4, "red blue")], "doc long, text string")
     rare = spark.createDataFrame([(9, "red", 0), (9, "green", 1), (9, "blue", 2)], "phrase long, term string, offset int")
-    found = pi.near_matches(pi.build_postings(docs, rare), rare, within=5).collect()
+    anywhere = rare.withColumns({"left": F.lit(None).cast("string"), "right": F.lit(None).cast("string")})
+    found = pi.near_matches(pi.build_postings(docs, anywhere, reach=1), rare, within=5).collect()
     assert {(r.doc, r.at) for r in found} == {(1, 0), (2, 0)}
 
 

@@ -55,7 +55,7 @@ def resource_rollup(resources: DataFrame) -> DataFrame:
         F.sum("_c").alias("_price_cents"),
         F.min("price").alias("price_min"),
         F.max("price").alias("price_max"),
-        (F.count_distinct("price") + F.max(F.col("price").isNull().cast("int"))).alias("price_unique"),
+        (F.size(F.collect_set("price")) + F.max(F.col("price").isNull().cast("int"))).alias("price_unique"),
         F.sum("quantity").alias("quantity_sum"),
         F.min("quantity").alias("quantity_min"),
         F.max("quantity").alias("quantity_max"),

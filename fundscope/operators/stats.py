@@ -97,35 +97,15 @@ def rank_auc(scores: DataFrame, key: str = "feature") -> DataFrame:
     return agg.select(key, F.col("n").cast("long").alias("n"), auc.alias("auc"))
 
 
-def _betacf(a, b, x, iters: int = 300):
-    """Continued fraction of the regularized incomplete beta (modified Lentz), vectorised."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
+def beta_fraction(a, b, x, depth: int = 1000):
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function (DLMF
+    8.17.22), evaluated from its ``depth``-th term upwards."""
+    value = np.ones_like(x)
+    for k in range(depth, 0, -1):
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        value = 1 + top * x / ((a + k - 1) * (a + k)) / value
+    return 1 / value
 
 
 def regularized_beta(a, b, x):
@@ -138,8 +118,8 @@ def regularized_beta(a, b, x):
         lbt = lgam(a + b) - lgam(a) - lgam(b) + a * np.log(np.where(x > 0, x, 1)) + b * np.log(np.where(x < 1, 1 - x, 1))
         bt = np.exp(lbt)
         direct = (x < (a + 1) / (a + b + 2))
-        cf_direct = _betacf(a, b, x)
-        cf_swap = _betacf(b, a, 1 - x)
+        cf_direct = beta_fraction(a, b, x)
+        cf_swap = beta_fraction(b, a, 1 - x)
         val = np.where(direct, bt * cf_direct / a, 1 - bt * cf_swap / b)
     val = np.where(x == 0, 0.0, np.where(x == 1, 1.0, val))
     out[ok] = val[ok]

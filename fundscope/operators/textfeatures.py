@@ -124,7 +124,7 @@ def clean_tokens(docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
     per document. With ``docs`` partitioned by ``id`` the reassembly needs no shuffle.
     """
     drop_fixed = F.array(*[F.lit(ch) for ch in ASCII_PUNCTUATION], *[F.lit(w) for w in EXTRA_DROP_WORDS])
-    digits = r"^\p{Nd}+$"
+    digits = r"^\p{Nd}+\z"
     exploded = docs.select("id", "text_column",
                            F.posexplode(F.split(F.lower(F.col("text")), " ", -1)).alias("pos", "token"))
     kept = exploded.where((F.col("token") != "") & ~F.array_contains(drop_fixed, F.col("token"))

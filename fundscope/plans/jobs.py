@@ -164,9 +164,6 @@ def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    apps = tables.distinct_applications(spark, base_dir, columns=[
-        "project_title", "project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4",
-        "project_resource_summary"])
     essay = tx.join_essays("project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4")
     named = [("title", F.col("project_title")), ("essay_1", F.col("project_essay_1")),
              ("essay_2", F.col("project_essay_2")), ("essay_3", F.col("project_essay_3")),
@@ -175,7 +172,9 @@ def text_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = []
     for name, c in named:
         cols += [tx.char_length(c).alias(f"{name}_len"), tx.blank_word_count(c).alias(f"{name}_wc")]
-    return apps.select("id", *cols)
+    # Copies of an application give equal counts, so the counts are made distinct and not the texts.
+    train = tables.distinct_on_id(tables.train_applications(spark, base_dir).select("id", *cols))
+    return train.union(tables.test_applications(spark, base_dir).select("id", *cols))
 
 
 def datetime_features(spark: SparkSession, base_dir: str) -> DataFrame:

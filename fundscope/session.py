@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -50,7 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     loss of the machine and is not visible to other executors.
     """
     sc = spark.sparkContext
-    conf_dir = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    # Spark adds a folder of its own for each session to the configured one; stages and models go
+    # beside those, where later sessions find them.
+    conf_dir = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if conf_dir:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(conf_dir)

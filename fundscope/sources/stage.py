@@ -13,6 +13,10 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Raise this when a change makes stored stages or models outdated.
+LOGIC_VERSION = 2
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, frames: list[DataFrame], salt: str = "") -> str:
-    """Digest of the files behind ``frames`` (name, size, modification time) plus ``salt``."""
-    h = hashlib.sha256(salt.encode())
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            fs, p = fs_path(spark, f)
-            st = fs.getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
-    return h.hexdigest()[:20]
+    """Digest of the files behind ``frames`` (name, size, modification time), of ``salt`` and of the
+    logic's version. Spark lists the files; their contents are not read."""
+    files = [f for df in frames for f in df.inputFiles()]
+    marks = spark.read.format("binaryFile").load(files).agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first() if files else ()
+    return hashlib.sha256(f"{salt}|{LOGIC_VERSION}|{[str(m) for m in marks]}".encode()).hexdigest()[:20]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -78,6 +78,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def read_original(spark: SparkSession, path: str, name: str, rejected: str = "rejected") -> DataFrame:
+    """Table ``name`` from its original comma-separated file, under the declared schema.
+
+    Values are kept as written: quoted fields may hold line breaks, an empty field is null and a quoted
+    empty one is ''. A record that does not fit the declared types keeps the fields that do; its text
+    is in the column ``rejected``, which is null for all others.
+    """
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(rejected, T.StringType())])
+    return spark.read.schema(schema).csv(
+        path, header=True, multiLine=True, quote='"', escape='"', lineSep="\n", emptyValue="", nullValue="\x00",
+        columnNameOfCorruptRecord=rejected, maxCharsPerColumn=-1,
+        timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+
+
 def train_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "train_applications")
 
@@ -133,9 +147,3 @@ def distinct_applications(spark: SparkSession, base_dir: str, columns: list[str]
         tr = tr.select(*keep, "project_is_approved")
         ts = ts.select(*keep)
     return combine_applications(tr, ts)
-
-
-def nan_text(col: str | Column) -> Column:
-    """Text of a value with a missing value written as the word ``nan``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.cast("string"), F.lit("nan"))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.shared import broadcast_if_small, send_package, stored, unused
@@ -39,6 +39,16 @@ def runs(sentences: list[str], min_words: int) -> list[tuple[int, int, int]]:
     return found
 
 
+def joined_runs(runs_of: DataFrame) -> DataFrame:
+    """``(id, begin, end)``: the runs (id, at, length) of each document, with those that overlap or touch
+    made one, so that a long passage takes a single row."""
+    order = Window.partitionBy("id").orderBy("at", "length")
+    reached = F.max(F.col("at") + F.col("length")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = runs_of.withColumn("new", F.coalesce(F.col("at") > reached, F.lit(True)).cast("int"))
+    return marked.withColumn("part", F.sum("new").over(order)).groupBy("id", "part").agg(
+        F.min("at").alias("begin"), F.max(F.col("at") + F.col("length")).alias("end"))
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", text: str = "text",
                    counts: tuple[str, str] = ("n_sentences", "n_removed")) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and two columns that count each text's
@@ -60,8 +70,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", te
     repeated = spans.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = spans.join(stored(repeated.select("hash", "first"), "repeated-runs"), "hash").where(F.struct("id", "at") != F.col("first"))
     own, gone = unused(docs, "own", "gone")
-    cuts = later.groupBy("id").agg(F.collect_set(F.struct("at", "length")).alias("cuts"))
-    cuts = stored(cuts.select(F.col("id").alias(own), F.to_json("cuts").alias(gone)), "passage-cuts")
+    cuts = joined_runs(later).groupBy("id").agg(F.concat_ws(" ", F.collect_list(F.concat_ws(":", "begin", "end"))).alias(gone))
+    cuts = stored(cuts.withColumnRenamed("id", own), "passage-cuts")
 
     @F.pandas_udf("text string, sentences int, removed int")
     def cut(texts: pd.Series, spans_of: pd.Series) -> pd.DataFrame:
@@ -69,8 +79,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", te
         for t, marks in zip(texts, spans_of, strict=True):
             sentences = SENTENCE.findall(t) if t else []
             drop = np.zeros(len(sentences) + 1, bool)
-            for at, length in re.findall(r'"at":(\d+),"length":(\d+)', marks or ""):
-                drop[int(at):int(at) + int(length)] = True
+            for mark in (marks or "").split():
+                begin, end = map(int, mark.split(":"))
+                drop[begin:end] = True
             kept = t if not drop.any() else "".join(s for s, d in zip(sentences, drop, strict=False) if not d)
             result.append((kept, len(sentences), int(drop[:-1].sum())))
         return pd.DataFrame(result, columns=["text", "sentences", "removed"])

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fundscope.operators.ordered import running_totals
 
 
-def prior_approvals(labelled: DataFrame) -> DataFrame:
-    """``(id, teacher_id, project_submitted_datetime, prior_applications, prior_approved)``.
+def prior_approvals(labelled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, teacher_id, project_submitted_datetime, prior_applications, prior_approved)`` and the
+    columns named in ``keep``.
 
-    Counts the same teacher's applications submitted strictly earlier and sums their labels;
-    applications at the same instant do not count each other. Rows are first collapsed to one row
+    Counts the same teacher's applications submitted strictly earlier and sums their labels, where a
+    missing label adds nothing; applications at the same instant do not count each other. Rows are first collapsed to one row
     per (teacher, instant); the running totals are range-partitioned on (teacher, time), so one
     teacher with a large share of all applications is spread over many tasks.
     """
@@ -26,4 +27,4 @@ def prior_approvals(labelled: DataFrame) -> DataFrame:
     return labelled.join(totals, cond, "left").select(
         "id", "teacher_id", "project_submitted_datetime",
         F.col("cum_n").cast("long").alias("prior_applications"),
-        F.col("cum_approved").cast("long").alias("prior_approved"))
+        F.col("cum_approved").cast("long").alias("prior_approved"), *keep)

@@ -21,7 +21,7 @@ from fundscope.operators import textfeatures as tf
 from fundscope.operators.folds import hashed_folds, stratified_folds as deal_folds
 from fundscope.operators.history import prior_approvals
 from fundscope.plans.inputs import FIVE_TEXTS, five_texts, labelled
-from fundscope.session import checkpoint_root
+from fundscope.session import checkpoint_root, work_dir
 from fundscope.sources import stage, tables
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,51 @@ def application_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return written
 
 
+def import_original_files(spark: SparkSession, files: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Load the original comma-separated files (table name -> path) of ``train_applications``,
+    ``test_applications`` and ``resources`` into typed tables ``applications`` and ``resources`` under
+    ``out_dir``; returns all application records, repeated ones included.
+
+    Records that do not fit the declared types stay in the tables with the fields that do fit. Their
+    text is kept in the tables' column ``rejected`` and their number is logged.
+    """
+    target = out_dir or work_dir(spark, "original_files")
+    read = {name: tables.read_original(spark, path, name) for name, path in files.items()}
+    train = read["train_applications"].withColumn("split", F.lit("train"))
+    test = read["test_applications"].withColumn("split", F.lit("test"))
+    loaded = {"applications": train.unionByName(test, allowMissingColumns=True).select(*tables.APPLICATION_COLUMNS, "rejected"),
+              "resources": read["resources"]}
+    for name, rows in loaded.items():
+        loaded[name] = stage.materialize(rows, tables.table_path(target, name), reuse=False)
+        log.info("%s: %d records do not fit the declared types", name, loaded[name].where("rejected is not null").count())
+    return loaded["applications"].drop("rejected")
+
+
+def input_consistency_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Six checks that applications, resource lines and scoring template fit together, each with the
+    number of ids checked and failed. The failing ids are written with their check.
+
+    All ids meet in one aggregation, where the many lines of one application are counted before the
+    shuffle.
+    """
+    sources = {"train": "train_applications", "test": "test_applications", "lines": "resources", "template": "sample_submission"}
+    ids = reduce(DataFrame.unionByName, [tables.read_table(spark, base_dir, table).select("id", F.lit(name).alias("source"))
+                                         for name, table in sources.items()])
+    held = ids.groupBy("id").agg(*[F.count_if(F.col("source") == name).alias(name) for name in sources])
+    train, test, lines, template = (F.col(name) > 0 for name in sources)
+    checks = {"application_without_resources": (train | test, ~lines),
+              "resources_without_application": (lines, ~(train | test)),
+              "template_without_application": (template, ~test),
+              "application_without_template": (test, ~template),
+              "in_both_splits": (train, test),
+              "repeated_application": (train, F.col("train") > 1)}
+    failed = F.array_compact(F.array(*[F.when(applies & fails, F.lit(name)) for name, (applies, fails) in checks.items()]))
+    held.select("id", F.explode(failed).alias("check")).write.parquet(out_dir or os.path.join(work_dir(spark, "input_consistency"), "failed"))
+    totals = held.agg(*[F.struct(F.lit(name).alias("check"), F.count_if(applies).alias("n_checked"), F.count_if(applies & fails).alias("n_failed"))
+                        .alias(name) for name, (applies, fails) in checks.items()])
+    return totals.select(F.inline(F.array(*checks)))
+
+
 def resource_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return ru.resource_rollup(tables.resources(spark, base_dir))
 
@@ -133,6 +178,23 @@ def approx_distinct_teachers(spark: SparkSession, base_dir: str) -> DataFrame:
 def prior_approvals_per_teacher(spark: SparkSession, base_dir: str) -> DataFrame:
     return prior_approvals(labelled(spark, base_dir, ["teacher_id", "project_submitted_datetime"]))
 
+
+
+LOGGED_ROLLUP_COLUMNS = ["price_sum", "price_min", "price_max", "price_mean", "mean_price",
+                         "quantity_sum", "quantity_min", "quantity_max", "quantity_mean"]
+
+
+def history_log_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per application of both tables: how many earlier applications of its teacher were approved, and
+    log(1+x) of this number, the posted projects and the resource rollup (null where x <= -1)."""
+    posted = "teacher_number_of_previously_posted_projects"
+    apps = tables.distinct_applications(spark, base_dir, columns=["teacher_id", "project_submitted_datetime", posted])
+    history = prior_approvals(apps, keep=("split", posted))
+    rows = ru.attach_rollup(history, ru.resource_rollup(tables.resources(spark, base_dir)), LOGGED_ROLLUP_COLUMNS)
+    return rows.select("id", "split", "prior_approved", F.log1p(posted).alias("log_previous_projects"),
+                       F.log1p("prior_approved").alias("log_prior_approved"),
+                       *[F.log1p(c).alias(f"log_{c}") for c in LOGGED_ROLLUP_COLUMNS])
+
 # ---------------------------------------------------------------- distributions and profiles
 
 

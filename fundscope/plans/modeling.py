@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from fundscope.operators.folds import hashed_folds, stratified_folds
 from fundscope.operators.stats import rank_auc
 from fundscope.operators.vectors import assemble, feature_index, sparse_vectors
 from fundscope.session import checkpoint_root
-from fundscope.sources import tables
+from fundscope.sources import stage, tables
 
 log = logging.getLogger(__name__)
 
@@ -54,12 +55,10 @@ def _essay(prefix: str = "project_essay_") -> F.Column:
     return tx.join_essays(*[f"{prefix}{i}" for i in range(1, 5)])
 
 
-def dense_features(apps: DataFrame, resources: DataFrame, code_source: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
-    """Per-application dense features: text lengths and blank word counts, date fields and epoch,
-    the resource rollup (null without lines) and label codes of six categorical columns.
-
-    ``code_source`` is the application set the codes are fitted on (default: ``apps``).
-    """
+def text_and_date_features(apps: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per application: text lengths and blank word counts, date fields and epoch, beside the
+    categorical columns as they are. Copies of an application give equal numbers, so repeated rows of
+    ``apps`` are removed here, after its texts have become numbers, and no text is shuffled."""
     ts = "project_submitted_datetime"
     stats = []
     names = []
@@ -71,49 +70,71 @@ def dense_features(apps: DataFrame, resources: DataFrame, code_source: DataFrame
                        F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
                        F.weekday(ts).alias("weekday"), F.hour(ts).alias("hour"), F.minute(ts).alias("minute"),
                        dt.epoch_nanos(ts).cast("double").alias("epoch"))
-    names += DATE_FEATURES
-    roll = ru.resource_rollup(resources).select("id", *ROLLUP_FEATURES)
-    fit_on = code_source if code_source is not None else apps
-    dictionary = enc.fit_codes(enc.unpivot(fit_on, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}))
-    if apps.isStreaming:
-        # The static sides of a stream-static join are re-evaluated for every micro-batch; they
-        # are stored once (reliably, in the shared checkpoint folder) so each batch joins stored
-        # rows instead of recomputing the rollup and the dictionaries.
-        checkpoint_root(apps.sparkSession)
-        roll = roll.checkpoint(eager=True)
-        dictionary = dictionary.checkpoint(eager=True)
-    with_roll = base.join(roll, "id", "left")
-    names += ROLLUP_FEATURES
-    names += [f"{c}_code" for c in CODE_COLUMNS]
-    if apps.isStreaming:
+    return base if apps.isStreaming else tables.distinct_on_id(base), names + DATE_FEATURES
+
+
+def fit_category_codes(apps: DataFrame) -> DataFrame:
+    """Dictionary ``(column_name, value, code)`` of the six categorical columns of ``apps``."""
+    return enc.fit_codes(enc.unpivot(apps, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}))
+
+
+def add_category_codes(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``rows`` with a code in place of each categorical column, null for values not in ``dictionary``."""
+    if rows.isStreaming:
         # A stream is joined to each column's fixed dictionary (stream-static joins, no state).
-        out = with_roll
+        out = rows
         for c in CODE_COLUMNS:
             d = dictionary.where(F.col("column_name") == c).select(
                 F.col("value").alias(f"_{c}_v"), F.col("code").alias(f"{c}_code"))
             out = out.join(d, tx.nan_if_null(out[c]) == d[f"_{c}_v"], "left").drop(f"_{c}_v")
-        return out.drop(*CODE_COLUMNS), names
-    long_codes = enc.unpivot(apps, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}).join(
+        return out.drop(*CODE_COLUMNS)
+    long_codes = enc.unpivot(rows, {c: tx.nan_if_null(c) for c in CODE_COLUMNS}).join(
         dictionary, ["column_name", "value"], "left")
     wide_codes = long_codes.groupBy("id").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(f"{c}_code") for c in CODE_COLUMNS])
-    out = with_roll.join(wide_codes, "id", "left").drop(*CODE_COLUMNS)
-    return out, names
+    return rows.join(wide_codes, "id", "left").drop(*CODE_COLUMNS)
+
+
+def fitted_features(apps: DataFrame, rollup: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per-application dense features with a given resource rollup (null without lines) and given
+    label codes."""
+    base, names = text_and_date_features(apps)
+    rows = add_category_codes(base, dictionary).join(rollup.select("id", *ROLLUP_FEATURES), "id", "left")
+    return rows, names + ROLLUP_FEATURES + [f"{c}_code" for c in CODE_COLUMNS]
+
+
+def dense_features(apps: DataFrame, resources: DataFrame, code_source: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Per-application dense features: text lengths and blank word counts, date fields and epoch,
+    the resource rollup (null without lines) and label codes of six categorical columns.
+
+    ``code_source`` is the application set the codes are fitted on (default: ``apps``).
+    """
+    roll = ru.resource_rollup(resources).select("id", *ROLLUP_FEATURES)
+    dictionary = fit_category_codes(code_source if code_source is not None else apps)
+    if apps.isStreaming:
+        # The static sides of a stream-static join are re-evaluated for every micro-batch; they
+        # are stored once (reliably, in the shared checkpoint folder) so each batch joins stored
+        # rows instead of recomputing the rollup and the dictionaries.
+        checkpoint_root(apps.sparkSession)
+        roll = roll.checkpoint(eager=True)
+        dictionary = dictionary.checkpoint(eager=True)
+    return fitted_features(apps, roll, dictionary)
+
+
+def application_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.application_rows(tables.train_applications(spark, base_dir), tables.test_applications(spark, base_dir))
 
 
 def baseline_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """Assembled baseline features ``(id, split, label, features)`` and the feature names."""
-    apps = tables.distinct_applications(spark, base_dir)
-    dense, names = dense_features(apps, tables.resources(spark, base_dir))
+    dense, names = dense_features(application_rows(spark, base_dir), tables.resources(spark, base_dir))
     framed = assemble(dense, names).select("id", "split", F.col("project_is_approved").alias("label"), "features")
     return framed, names
 
 
-def tfidf_frame(spark: SparkSession, base_dir: str, docs: DataFrame, sizes: dict[str, int],
-                apps: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+def tfidf_frame(spark: SparkSession, base_dir: str, docs: DataFrame, sizes: dict[str, int]) -> tuple[DataFrame, list[str]]:
     """Baseline dense features followed by a sparse TF-IDF block of the given texts and sizes."""
-    apps = apps if apps is not None else tables.distinct_applications(spark, base_dir)
-    dense, names = dense_features(apps, tables.resources(spark, base_dir))
+    dense, names = dense_features(application_rows(spark, base_dir), tables.resources(spark, base_dir))
     weights = tf.tfidf(docs, sizes).select("id", F.concat_ws(":", "text_column", "term").alias("feature"),
                                            F.col("weight").alias("value"))
     index = feature_index(weights.select("feature")).cache()
@@ -132,6 +153,18 @@ def gbt(params: dict | None = None, **extra) -> GBTClassifier:
     return GBTClassifier(featuresCol="features", labelCol="label", seed=7, **p)
 
 
+def stored_model(spark: SparkSession, path: str, fit: Callable[[], GBTClassificationModel], reuse: bool = True) -> GBTClassificationModel:
+    """The model stored at ``path`` when a complete copy exists, else the result of ``fit``, stored there
+    (the ``_SUCCESS`` marker is written after the model, so a stop half-way leaves no reusable copy)."""
+    if reuse and stage.is_complete(spark, path):
+        return GBTClassificationModel.load(os.path.join(path, "model"))
+    model = fit()
+    model.write().overwrite().save(os.path.join(path, "model"))
+    fs, p = stage.fs_path(spark, os.path.join(path, "_SUCCESS"))
+    fs.create(p, True).close()
+    return model
+
+
 def positive_probability(model, rows: DataFrame) -> DataFrame:
     """``(id, prob)``: the model's probability of approval."""
     return model.transform(rows).select("id", vector_to_array("probability")[1].alias("prob"))

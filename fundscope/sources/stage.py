@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Raise this when a change makes stored stages or models outdated.
-LOGIC_VERSION = 2
+LOGIC_VERSION = 3
 
 log = logging.getLogger(__name__)
 

@@ -86,10 +86,9 @@ def read_original(spark: SparkSession, path: str, name: str, rejected: str = "re
     is in the column ``rejected``, which is null for all others.
     """
     schema = T.StructType([*SCHEMAS[name].fields, T.StructField(rejected, T.StringType())])
-    return spark.read.schema(schema).csv(
+    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(
         path, header=True, multiLine=True, quote='"', escape='"', lineSep="\n", emptyValue="", nullValue="\x00",
-        columnNameOfCorruptRecord=rejected, maxCharsPerColumn=-1,
-        timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        columnNameOfCorruptRecord=rejected, maxCharsPerColumn=-1)
 
 
 def train_applications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,6 +118,15 @@ def distinct_train(train: DataFrame) -> DataFrame:
     return distinct_on_id(train)
 
 
+def application_rows(train: DataFrame, test: DataFrame) -> DataFrame:
+    """All labelled and unlabelled rows, repeated ones included, with a ``split`` tag and a null label
+    for unlabelled rows."""
+    cols = [c for c in APPLICATION_COLUMNS if c in set(train.columns) | {"split"}]
+    tr = train.withColumn("split", F.lit("train"))
+    ts = test.withColumn("split", F.lit("test")).withColumn("project_is_approved", F.lit(None).cast("int"))
+    return tr.select(*cols).unionByName(ts.select(*cols))
+
+
 def combine_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per application id over labelled and unlabelled rows, with a ``split`` tag and a
     null label for unlabelled rows.
@@ -127,10 +135,7 @@ def combine_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     unlabelled ids are unique and disjoint from labelled ones). Its output is hash-partitioned by
     ``id``, which later per-application aggregations and windows reuse without a new shuffle.
     """
-    cols = [c for c in APPLICATION_COLUMNS if c in set(train.columns) | {"split"}]
-    tr = train.withColumn("split", F.lit("train"))
-    ts = test.withColumn("split", F.lit("test")).withColumn("project_is_approved", F.lit(None).cast("int"))
-    return distinct_on_id(tr.select(*cols).unionByName(ts.select(*cols)))
+    return distinct_on_id(application_rows(train, test))
 
 
 def distinct_applications(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

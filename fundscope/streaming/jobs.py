@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundscope.functions.numeric import cents, from_cents, safe_div
+from fundscope.operators import rollups as ru
 from fundscope.plans import modeling as md
 from fundscope.session import work_dir
-from fundscope.sources import tables
+from fundscope.sources import stage, tables
 from fundscope.sources.stage import fs_path
 
 STREAM_COLUMNS = ["id", "split", "teacher_id", "project_submitted_datetime", "project_is_approved"]
@@ -136,17 +137,25 @@ def daily_application_counts(spark: SparkSession, base_dir: str, state_dir: str
 
 def streaming_approval_scoring(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Fit the baseline model on labelled applications, then score unlabelled applications as
-    they arrive, with the rollup and code dictionaries fixed at fit time; each id is scored once."""
+    they arrive, with the rollup and code dictionaries fixed at fit time; each id is scored once.
+
+    The model and both tables are stored in ``state_dir`` before the stream starts, and a restart loads
+    them, so that all scores come from one model.
+    """
     root = state_dir or work_dir(spark, "streaming_approval_scoring")
-    train = tables.distinct_train(tables.train_applications(spark, base_dir)).withColumn("split", F.lit("train"))
-    resources = tables.resources(spark, base_dir)
-    dense, names = md.dense_features(train, resources)
-    framed = md.assemble(dense, names).select("id", F.col("project_is_approved").alias("label"), "features")
-    model = md.gbt().fit(framed)
+    rollup, codes, fitted = (os.path.join(root, name) for name in ("rollup", "codes", "fitted"))
+
+    def fit():
+        train = tables.train_applications(spark, base_dir).withColumn("split", F.lit("train"))
+        roll = stage.materialize(ru.resource_rollup(tables.resources(spark, base_dir)).select("id", *md.ROLLUP_FEATURES), rollup, reuse=False)
+        dense, names = md.fitted_features(train, roll, stage.materialize(md.fit_category_codes(train), codes, reuse=False))
+        return md.gbt().fit(md.assemble(dense, names).select("id", F.col("project_is_approved").alias("label"), "features"))
+
+    model = md.stored_model(spark, fitted, fit)
     stream = (read_stream(spark, base_dir, "test_applications").withColumn("split", F.lit("test"))
               .withColumn("project_is_approved", F.lit(None).cast("int")))
-    sdense, _ = md.dense_features(stream, resources, code_source=train)
-    scored = md.positive_probability(model, md.assemble(sdense, names))
+    dense, names = md.fitted_features(stream, spark.read.parquet(rollup), spark.read.parquet(codes))
+    scored = md.positive_probability(model, md.assemble(dense, names))
     out = os.path.join(root, "scores")
     q = (scored.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "checkpoint"))
          .option("path", out).outputMode("append").start())

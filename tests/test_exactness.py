@@ -64,8 +64,8 @@ def test_stage_is_reused_by_later_sessions_and_rebuilt_if_incomplete(sf0001, tmp
 @pytest.mark.parametrize("name", ["train_applications", "test_applications", "resources"])
 def test_original_files_equal_the_tables(spark, small_dir, tmp_path, name):
     table = tables.read_table(spark, small_dir, name)
-    table.write.csv(str(tmp_path / name), header=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                    timestampFormat="yyyy-MM-dd HH:mm:ss")
+    table.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(
+        str(tmp_path / name), header=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     read = tables.read_original(spark, str(tmp_path / name), name).cache()
     assert read.where("rejected is not null").count() == 0
     assert read.drop("rejected").exceptAll(table).count() == 0 and read.count() == table.count()

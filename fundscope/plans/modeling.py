@@ -139,8 +139,8 @@ def tfidf_frame(spark: SparkSession, base_dir: str, docs: DataFrame, sizes: dict
                                            F.col("weight").alias("value"))
     index = feature_index(weights.select("feature")).cache()
     vocab = [r["feature"] for r in index.orderBy("idx").collect()]
-    sparse = sparse_vectors(weights, index, len(vocab))
-    joined = dense.join(sparse, "id", "left")
+    ids = application_rows(spark, base_dir).select("id").distinct()
+    joined = dense.join(sparse_vectors(ids, weights, index, len(vocab)), "id")
     framed = assemble(joined, names, "sparse", sparse_size=len(vocab)).select(
         "id", "split", F.col("project_is_approved").alias("label"), "features")
     return framed, names + vocab

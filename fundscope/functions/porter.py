@@ -1,7 +1,7 @@
 """The original (1980) Porter suffix-stripping algorithm for one lower-case English word.
 
-This is a small per-word helper. Jobs never call it per row: they stem each *distinct* token of a
-corpus once (see ``fundscope.operators.textfeatures.stem_dictionary``) and join the result back.
+This is a small per-word helper. Jobs call it in Arrow batches and remember the words already stemmed
+(see ``fundscope.operators.textfeatures.stemmed_texts``).
 Words of one or two letters are returned unchanged.
 """
 

@@ -11,7 +11,8 @@ table.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +46,8 @@ KEY_PATTERNS = [
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Extra words dropped by text cleaning besides the stop-word table.
 EXTRA_DROP_WORDS = ["title", "come"]
+# Words whose stems a task keeps in memory.
+REMEMBERED_WORDS = 500_000
 
 def count_matches(lowered: Column, pattern: str) -> Column:
     """Non-overlapping left-to-right match count of a regular expression."""
@@ -138,30 +141,21 @@ def clean_tokens(docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
 
 
 @F.pandas_udf(T.StringType())
-def _stem_batch(words: pd.Series) -> pd.Series:
-    return words.map(porter_stem)
-
-
-def stem_dictionary(tokens: DataFrame) -> DataFrame:
-    """``(token, stem)`` for the distinct tokens of a ``token`` column: each distinct word is
-    stemmed once, in Arrow batches, however often it occurs."""
-    return tokens.select("token").distinct().select("token", _stem_batch("token").alias("stem"))
+def _stemmed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Each task remembers the words it has met, up to a fixed number.
+    stem = lru_cache(REMEMBERED_WORDS)(porter_stem)
+    for texts in batches:
+        yield texts.map(lambda tokens: " ".join(map(stem, tokens)))
 
 
 def stemmed_texts(docs: DataFrame) -> DataFrame:
     """``(id, text_column, stem_text)``: split at non-word characters, drop empty pieces, lower-case
     and Porter-stem each token, join with one blank ('' for empty or missing text).
 
-    The stem dictionary is built from the distinct corpus tokens in the same job; adaptive
-    execution broadcasts it when its measured size is under the broadcast threshold, and otherwise
-    runs a shuffle join whose partitions made hot by frequent words are split.
+    Texts are split by Spark and stemmed in Arrow batches where they lie; no token is shuffled.
     """
-    exploded = docs.select("id", "text_column", F.posexplode(tx.split_tokens("text")).alias("pos", "raw")) \
-        .select("id", "text_column", "pos", F.lower("raw").alias("token"))
-    dictionary = stem_dictionary(exploded)
-    stemmed = exploded.join(dictionary, "token", "left").select(
-        "id", "text_column", "pos", F.coalesce("stem", "token").alias("token"))
-    return _reassemble(docs, stemmed, "stem_text")
+    tokens = F.transform(tx.split_tokens("text"), F.lower)
+    return docs.select("id", "text_column", _stemmed(tokens).alias("stem_text"))
 
 
 def top_terms(stats: DataFrame, sizes: dict[str, int], score: str, term_col: str) -> DataFrame:

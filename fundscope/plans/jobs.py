@@ -245,14 +245,15 @@ def datetime_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return apps.select("id", *dt.calendar_fields(ts), dt.epoch_nanos(ts).alias("epoch_ns"))
 
 
-def _days_since_first(apps: DataFrame) -> DataFrame:
+def _with_days_since_first(apps: DataFrame) -> DataFrame:
     ts = "project_submitted_datetime"
     first = apps.agg(F.min(ts)).scalar()
-    return apps.select("id", dt.whole_days_between(first, F.col(ts)).alias("days"))
+    return apps.withColumn("days", dt.whole_days_between(first, F.col(ts)))
 
 
 def days_since_first(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _days_since_first(tables.distinct_applications(spark, base_dir, columns=["project_submitted_datetime"]))
+    apps = tables.distinct_applications(spark, base_dir, columns=["project_submitted_datetime"])
+    return _with_days_since_first(apps).select("id", "days")
 
 
 def essay_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,8 +355,6 @@ def gender_unknown(prefix: str = "teacher_prefix"):
 def share_columns(apps: DataFrame) -> DataFrame:
     """Long form of the 14 columns whose value shares are attached to applications."""
     ts = "project_submitted_datetime"
-    days = _days_since_first(apps)
-    with_days = apps.join(days, "id")
     cols = {
         "school_state": F.col("school_state"), "teacher_id": F.col("teacher_id"),
         "teacher_prefix": F.col("teacher_prefix"), "gender_unknown": gender_unknown(),
@@ -366,7 +365,7 @@ def share_columns(apps: DataFrame) -> DataFrame:
         "year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts), "weekday": F.weekday(ts),
         "hour": F.hour(ts), "days": F.col("days"),
     }
-    return enc.unpivot(with_days, cols)
+    return enc.unpivot(_with_days_since_first(apps), cols)
 
 
 def frequency_encoding(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from fundscope.functions import text as tx
 from fundscope.operators import encoders as enc
 from fundscope.operators import rollups as ru
 from fundscope.operators import textfeatures as tf
-from fundscope.operators.folds import hashed_folds, stratified_folds
 from fundscope.operators.stats import rank_auc
 from fundscope.operators.vectors import assemble, feature_index, sparse_vectors
 from fundscope.session import checkpoint_root

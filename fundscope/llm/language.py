@@ -189,7 +189,8 @@ def predict_language(docs: DataFrame, languages: list[str], probability: np.ndar
                 score = model.score(texts.tolist())
                 share = np.exp(score - score.max(axis=1, keepdims=True))
                 share /= share.sum(axis=1, keepdims=True)
-                spoken = np.array([WORD.search(t) is not None for t in texts], bool)
+                # Word characters such as ² and ① are no letters.
+                spoken = np.array([any(map(str.isalpha, t)) for t in texts], bool)
                 told["lang"] = np.where(spoken, np.array(languages, object)[share.argmax(axis=1)], UNDETERMINED)
                 told["score"] = np.where(spoken, share.max(axis=1), 0.0)
             yield told

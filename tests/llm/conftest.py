@@ -14,7 +14,7 @@ def odd_documents(spark):
     long = "One long text, again and again. " * 20_000
     texts = [None, "", " \n\t ", "One", "Two words", "the SAME words in the same order, always!", "the same words in the same order, always!",
              "the same words in the same order, always!", long, "x" * 50_000, "don't we'll 's 's! '", "É è ΑΣ Σͅ İ ß", "日本語 テキスト 😀😀",
-             "<|endoftext|>x<|startoftext|>", "12345 1/2 ½ áb", "a\x00b\x1fc\x85d e​f", "Une phrase courte. Et une autre. Fin"]
+             "<|endoftext|>x<|startoftext|>", "12345 1/2 ½ áb", "² ½ ①", "a\x00b\x1fc\x85d e​f", "Une phrase courte. Et une autre. Fin"]
     rows = [(i, t, ["en", "fr", None][i % 3], ["src0", None][i % 5 == 4], len(t or ""), "s", -i, "b", 7) for i, t in enumerate(texts)]
     return spark.createDataFrame([*rows, rows[5], rows[0], (None, "no id here", None, None, None, None, None, None, None)], SCHEMA).cache()
 

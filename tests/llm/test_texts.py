@@ -110,7 +110,7 @@ def test_languages(spark, documents, odd_documents, no_documents):
     learned = fit_languages(odd_documents.select(F.col("doc_id").alias("id"), "text", "lang"), vocabulary)
     odd = predict_language(odd_documents, *learned, vocabulary).collect()
     assert len(odd) == odd_documents.count() and learned[0] == ["en", "fr"]
-    assert all((r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in odd)
+    assert all((r.lang_pred == "und") == (not any(c.isalpha() for c in r.text or "")) for r in odd)
     nothing = fit_languages(no_documents.select(F.col("doc_id").alias("id"), "text", "lang"), vocabulary)
     assert {r.lang_pred for r in predict_language(odd_documents, *nothing, vocabulary).collect()} == {"und"}
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,11 @@ UNDETERMINED = "und"
 # Probability of a letter that is no piece, in every language.
 UNKNOWN = 1e-9
 KNOWN_WORDS = 500_000
+# Words that are scored at once, and words of texts that wait for it.
+BATCH_WORDS = 10_000
+WAITING_WORDS = 1_000_000
+# Of a Unicode code point.
+LETTER_BITS = 21
 
 
 def words(text: str) -> list[str]:
@@ -49,71 +54,89 @@ def letter_pieces(vocabulary: str) -> list[str]:
 
 
 class PieceModel:
-    """Piece probabilities (pieces x languages) and the passes over words that use them."""
+    """Piece probabilities (pieces x languages) and the passes over words that use them.
+
+    The pieces form a tree of letters, which many words walk down at once.
+    """
 
     def __init__(self, pieces: list[str], probability: np.ndarray):
-        self.number = {p: i for i, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces), default=1)
+        edges, piece_at = {}, [-1]
+        for i, piece in enumerate(pieces):
+            node = 0
+            for letter in piece:
+                node = edges.setdefault(node << LETTER_BITS | ord(letter), len(piece_at))
+                if node == len(piece_at):
+                    piece_at.append(-1)
+            piece_at[node] = i
+        self.edges = np.array([*sorted(edges), np.iinfo(np.int64).max], np.int64)
+        self.below = np.array([*map(edges.get, self.edges[:-1].tolist()), 0], np.int64)
+        self.piece_at = np.array(piece_at, np.int64)
         self.probability = np.vstack([probability, np.full((1, probability.shape[1]), UNKNOWN)])
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, probability.shape[1]))
 
-    def cuts(self, batch: list[str]) -> tuple[np.ndarray, ...]:
-        """Every piece in every word, as (word, begin, end, piece), ordered by end."""
-        number, unknown, found = self.number, len(self.number), []
-        for k, word in enumerate(batch):
-            for end in range(1, len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
-                    piece = number.get(word[begin:end])
-                    if piece is not None:
-                        found.append((k, begin, end, piece))
-                    elif begin == end - 1:
-                        found.append((k, begin, end, unknown))
-        cuts = np.array(found, np.int64).reshape(-1, 4)
-        return tuple(cuts[np.argsort(cuts[:, 2], kind="stable")].T)
-
-    def forward(self, batch: list[str], cuts: tuple[np.ndarray, ...]) -> np.ndarray:
+    def cuts(self, batch: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Every piece in every word, as (begin, end, words, their pieces), ordered by begin."""
+        letters = np.array(batch, f"U{MAX_LETTERS}").view(np.uint32).reshape(-1, MAX_LETTERS).astype(np.int64)
+        for begin in range(MAX_LETTERS):
+            word = np.flatnonzero(letters[:, begin])
+            node = np.zeros(len(word), np.int64)
+            for end in range(begin + 1, MAX_LETTERS + 1):
+                if not len(word):
+                    break
+                edge = node << LETTER_BITS | letters[word, end - 1]
+                at = np.searchsorted(self.edges, edge)
+                inside = self.edges[at] == edge
+                piece = np.where(inside, self.piece_at[self.below[at]], -1)
+                if end == begin + 1:
+                    yield begin, end, word, np.where(piece < 0, len(self.probability) - 1, piece)
+                else:
+                    yield begin, end, word[piece >= 0], piece[piece >= 0]
+                word, node = word[inside], self.below[at[inside]]
+
+    def forward(self, batch: list[str], cuts: Iterable[tuple[int, int, np.ndarray, np.ndarray]],
+                languages: slice | list[int] = slice(None)) -> np.ndarray:
         """Probability of each word's first n letters, summed over all ways to cut them."""
-        word, begin, end, piece = cuts
-        ahead = np.zeros((len(batch), MAX_LETTERS + 1, self.probability.shape[1]))
+        probability = self.probability[:, languages]
+        ahead = np.zeros((len(batch), MAX_LETTERS + 1, probability.shape[1]))
         ahead[:, 0] = 1
-        bounds = np.searchsorted(end, np.arange(MAX_LETTERS + 2))
-        for n in range(1, MAX_LETTERS + 1):
-            now = slice(bounds[n], bounds[n + 1])
-            if now.start < now.stop:
-                part = ahead[word[now], begin[now]] * self.probability[piece[now]]
-                first = np.flatnonzero(np.diff(word[now], prepend=-1))
-                ahead[word[now][first], n] = np.add.reduceat(part, first)
+        for begin, end, word, piece in cuts:
+            ahead[word, end] += ahead[word, begin] * probability[piece]
         return ahead
 
     def expected(self, batch: list[str], times: np.ndarray, column: int) -> np.ndarray:
         """How often each piece is used in ``batch`` under one language, over all ways to cut."""
-        own = PieceModel.__new__(PieceModel)
-        own.probability = self.probability[:, [column]]
-        word, begin, end, piece = cuts = self.cuts(batch)
-        ahead, length = own.forward(batch, cuts)[..., 0], np.array([len(w) for w in batch])
-        behind = np.zeros_like(ahead)
-        behind[np.arange(len(batch)), length] = 1
-        order = np.argsort(begin, kind="stable")
-        bounds = np.searchsorted(begin[order], np.arange(MAX_LETTERS + 1))
-        for n in range(MAX_LETTERS - 1, -1, -1):
-            now = order[bounds[n]:bounds[n + 1]]
-            np.add.at(behind, (word[now], n), behind[word[now], end[now]] * own.probability[piece[now], 0])
-        share = ahead[word, begin] * own.probability[piece, 0] * behind[word, end] / ahead[word, length[word]]
-        return np.bincount(piece, share * times[word], minlength=len(self.number) + 1)[:-1]
+        cuts, probability = [*self.cuts(batch)], self.probability[:, column]
+        ahead = self.forward(batch, cuts, [column])[..., 0]
+        whole = np.arange(len(batch)), np.array([len(w) for w in batch])
+        behind, used = np.zeros_like(ahead), np.zeros(len(probability))
+        behind[whole] = 1
+        for begin, end, word, piece in reversed(cuts):
+            after = behind[word, end] * probability[piece]
+            behind[word, begin] += after
+            used += np.bincount(piece, ahead[word, begin] * after * (times / ahead[whole])[word], minlength=len(used))
+        return used[:-1]
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Log probability of each text's words, per language."""
         total = np.zeros((len(texts), self.probability.shape[1]))
+        waiting, new, size = [], set(), 0
         for i, text in enumerate(texts):
-            found = words(text)
-            new = [*set(found).difference(self.known)]
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, self.scores, new = {}, self.scores[:0], [*set(found)]
-            for at in range(0, len(new), 20_000):
-                self._learn(new[at:at + 20_000])
-            if found:
-                total[i] = self.scores[np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))].sum(axis=0)
+            found = Counter(words(text))
+            waiting.append((i, found))
+            new.update(set(found).difference(self.known))
+            size += len(found)
+            # New words of many texts are learned together.
+            if len(new) >= BATCH_WORDS or size >= WAITING_WORDS or i == len(texts) - 1:
+                if len(self.known) + len(new) > KNOWN_WORDS:
+                    self.known, self.scores, new = {}, self.scores[:0], {w for _, found in waiting for w in found}
+                new = [*new]
+                for at in range(0, len(new), BATCH_WORDS):
+                    self._learn(new[at:at + BATCH_WORDS])
+                for k, found in waiting:
+                    own = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+                    total[k] = np.fromiter(found.values(), float, len(found)) @ self.scores[own]
+                waiting, new, size = [], set(), 0
         return total
 
     def _learn(self, batch: list[str]) -> None:

@@ -97,3 +97,12 @@ def split_tokens(c: str | Column) -> Column:
 def category_tokens(c: str | Column) -> Column:
     """Lower-cased comma-separated tokens, untrimmed; a missing value gives the single token ''."""
     return F.split(F.lower(F.coalesce(col_(c), F.lit(""))), ",", -1)
+
+
+# Largest table that joins send whole to every executor.
+BROADCAST_BYTES = 64 << 20
+
+
+def row_bytes(*columns: str) -> Column:
+    """Size of a row with these text columns: their bytes, and 32 for the row itself."""
+    return sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c in columns), F.lit(32).cast("long"))

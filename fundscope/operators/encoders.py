@@ -13,29 +13,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.functions.text import BROADCAST_BYTES, row_bytes
 from fundscope.operators.ordered import dense_codes
 
 
 def keyed_lookup(long_values: DataFrame, dictionary: DataFrame, value_col: str,
-                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                 max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Left-join ``(…, column_name, value_col)`` rows to a per-column dictionary on
     ``(column_name, value_col)``.
 
     Low-cardinality columns (grade, state, year) put most rows on a handful of keys, which a
     shuffle join would send to a handful of tasks. So the dictionary is split by column: columns
-    whose dictionaries are small (row counts checked, one row per column collected) are joined by
+    whose dictionaries are small (bytes checked, one row per column collected) are joined by
     broadcast; the others (teacher ids) by a shuffle join, where adaptive execution splits
     partitions made hot by a prolific teacher.
     """
     sizes = {r["column_name"]: r["n"] for r in
-             dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [c for c, n in sizes.items() if n <= max_broadcast_rows]
+             dictionary.groupBy("column_name").agg(F.sum(row_bytes("column_name", value_col)).alias("n")).collect()}
+    small = [c for c, n in sizes.items() if n <= max_broadcast_bytes]
     large = [c for c in sizes if c not in small]
     keys = ["column_name", value_col]
     parts = []
     if small:
         d = dictionary.where(F.col("column_name").isin(small))
-        if sum(sizes[c] for c in small) <= max_broadcast_rows:
+        if sum(sizes[c] for c in small) <= max_broadcast_bytes:
             d = F.broadcast(d)
         parts.append(long_values.where(F.col("column_name").isin(small)).join(d, keys, "left"))
     if large:

@@ -95,15 +95,11 @@ def long_texts(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
     return df.select("id", F.explode(arr).alias("_t")).select("id", "_t.text_column", "_t.text")
 
 
-def _bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a row count check proves it holds at most ``max_rows``
-    rows; otherwise unchanged, so the join falls back to a shuffle join."""
-    return F.broadcast(df) if _bounded(df, max_rows) else df
+def sized_broadcast(df: DataFrame, max_bytes: int) -> DataFrame:
+    """``df`` (text columns only) marked for broadcast when it takes at most ``max_bytes``; otherwise
+    unchanged, so the join falls back to a shuffle join."""
+    size = df.agg(F.sum(tx.row_bytes(*df.columns))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def _reassemble(docs: DataFrame, tokens: DataFrame, out: str) -> DataFrame:
@@ -117,7 +113,7 @@ def _reassemble(docs: DataFrame, tokens: DataFrame, out: str) -> DataFrame:
 
 
 def clean_tokens(docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
-                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                 max_broadcast_bytes: int = tx.BROADCAST_BYTES) -> DataFrame:
     """``(id, text_column, clean_text)``: lower-case, split on the blank, drop empty tokens, stop
     words, single punctuation characters, 'title', 'come' and all-digit tokens, then replace each
     token by its lemma (unlisted tokens unchanged) and join with one blank.
@@ -132,9 +128,9 @@ def clean_tokens(docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
                            F.posexplode(F.split(F.lower(F.col("text")), " ", -1)).alias("pos", "token"))
     kept = exploded.where((F.col("token") != "") & ~F.array_contains(drop_fixed, F.col("token"))
                           & ~F.col("token").rlike(digits))
-    stops = sized_broadcast(stop_words.select(F.col("word").alias("token")), max_broadcast_rows)
+    stops = sized_broadcast(stop_words.select(F.col("word").alias("token")), max_broadcast_bytes)
     kept = kept.join(stops, "token", "left_anti")
-    lex = sized_broadcast(lexicon.select("token", "lemma"), max_broadcast_rows)
+    lex = sized_broadcast(lexicon.select("token", "lemma"), max_broadcast_bytes)
     lem = kept.join(lex, "token", "left").select(
         "id", "text_column", "pos", F.coalesce("lemma", "token").alias("token"))
     return _reassemble(docs, lem, "clean_text")

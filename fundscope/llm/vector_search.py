@@ -2,7 +2,9 @@
 
 Vectors are cut in half and each half has its own centroids, so that few centroids give many cells:
 one for each pair. A query walks the pairs from the best summed product downwards, with a heap, until
-the cells it has met hold enough vectors; those are ranked by their exact product. The vectors of a
+the cells it has met hold enough vectors; those are ranked by their exact product. How many are enough
+is measured: for a sample of the queries all vectors are ranked, and the walk is made long enough to
+meet the wanted share of their true neighbours. The vectors of a
 crowded cell and the queries of a popular one are dealt to groups of bounded size, and every group of
 the one meets every group of the other in a task of its own.
 """
@@ -22,8 +24,11 @@ from fundscope.llm.shared import send_package, stored
 # Vectors that the centroids are fitted on, chosen by the hash of their id.
 SAMPLE_ROWS = 20_000
 MAX_CENTROIDS = 1024
-# Vectors per cell that the number of centroids aims at.
-CELL_ROWS = 100
+# Vectors per cell that the number of centroids aims at, as each visit of a cell costs about as much as
+# ranking some hundred vectors, and the least number of centroids, so that small tables fill several tasks.
+CELL_ROWS, LEAST_CENTROIDS = 2000, 5
+# Queries whose true neighbours tell how far to walk, chosen by the hash of their id.
+SAMPLE_QUERIES = 400
 # Vectors and queries that are compared at once.
 GROUP_VECTORS, GROUP_QUERIES = 4000, 1000
 
@@ -64,6 +69,20 @@ def walk(left: np.ndarray, right: np.ndarray, held: np.ndarray, wanted: int) ->
     return cells
 
 
+def best(asked: np.ndarray, stocked: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions in ``asked`` and in ``stocked``, which is in the order of ids, of each query's ``top``
+    other vectors with the largest product, and the products. Ties go to the smaller id."""
+    # Summed in the same order for every pair, so that equal vectors score the same.
+    score = np.einsum("qd,vd->qv", asked["v"].astype(float), stocked["v"].astype(float))
+    score[asked["id"][:, None] == stocked["id"]] = -np.inf
+    least = np.partition(score, -top, axis=1)[:, -top, None] if score.shape[1] > top else -np.inf
+    q, v = np.nonzero((score >= least) & (score > -np.inf))
+    order = np.lexsort((v, -score[q, v], q))
+    q, v = q[order], v[order]
+    first = np.arange(len(q)) - np.searchsorted(q, q) < top
+    return q[first], v[first], score[q[first], v[first]]
+
+
 def dealt(rows: DataFrame, groups: DataFrame, own: str, other: str) -> DataFrame:
     """``rows`` (cell, record) dealt to the groups of their cell: each row goes to one group of its own
     kind, once for every group of the other kind."""
@@ -71,13 +90,43 @@ def dealt(rows: DataFrame, groups: DataFrame, own: str, other: str) -> DataFrame
     return rows.join(groups, "cell").select("cell", "record", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_group"))
 
 
+def enough(asking: DataFrame, index: DataFrame, record: np.dtype, books: tuple[np.ndarray, np.ndarray],
+           held: np.ndarray, top: int, recall: float) -> int:
+    """Number of vectors that a walk has to meet to find the share ``recall`` of the ``top`` nearest ones,
+    from a sample of the queries ``asking`` (id, v) that is held against the whole ``index``."""
+    some = {r.id: r.v for r in asking.orderBy(F.xxhash64("id")).limit(SAMPLE_QUERIES).collect()}
+    queries = np.array([(i, tuple(v)) for i, v in some.items()], record)
+
+    def rank(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            data = np.frombuffer(b"".join(frame["record"]), record)
+            order = np.argsort(data["id"])
+            q, v, score = best(queries, data[order], top)
+            yield pd.DataFrame({"query": q, "id": data["id"][order][v], "cell": frame["cell"].to_numpy()[order][v], "score": score})
+
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    found = index.mapInPandas(rank, "query int, id long, cell long, score double").withColumn("rank", F.row_number().over(by_score))
+    cells_of: dict[int, list[int]] = {}
+    for r in found.where(F.col("rank") <= top).select("query", "cell").collect():
+        cells_of.setdefault(r["query"], []).append(r["cell"])
+    half, met = books[0].shape[1], []
+    for q, cells in cells_of.items():
+        v = queries["v"][q].astype(float)
+        order = np.array(walk(books[0] @ v[:half], books[1] @ v[half:], held, int(held.sum())))
+        before = dict(zip(order.tolist(), (np.cumsum(held[order]) - held[order]).tolist(), strict=True))
+        met += [before[c] + 1 for c in cells]
+    return int(np.quantile(met, recall, method="higher")) if met else 0
+
+
 def nearest(vectors: DataFrame, is_query: Column, top: int = 20, candidates: int = 4000, key: str = "vec_id",
-            vector: str = "embedding") -> DataFrame:
+            vector: str = "embedding", recall: float = 0.95) -> DataFrame:
     """``(query_id, rank, key, score)``: for each row of ``vectors`` that ``is_query`` holds for, the
     ``top`` other rows found with the largest inner product; ties go to the smaller key.
 
-    About ``candidates`` vectors are ranked for each query; with no more vectors than that, the result
-    is exact. Vectors that are missing, zero or hold missing or non-finite components take no part, nor
+    At least ``candidates`` vectors are ranked for each query; with no more vectors than that, the result
+    is exact. With more, as many are ranked as it takes to find the share ``recall`` of the true
+    neighbours of a sample of the queries: few where vectors lie in clusters, most of them where they
+    are spread evenly. Vectors that are missing, zero or hold missing or non-finite components take no part, nor
     do rows without a key or of another length than most.
     """
     spark = vectors.sparkSession
@@ -96,9 +145,10 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = 20, candidates: int
     some = np.random.default_rng(0).permutation(some)
     if not len(some):
         return spark.createDataFrame([], result).withColumnRenamed("id", key)
-    count = int(min(MAX_CENTROIDS, len(some), max(1, (total / CELL_ROWS) ** 0.5)))
+    count = int(min(MAX_CENTROIDS, len(some), max(LEAST_CENTROIDS, (total / CELL_ROWS) ** 0.5)))
     books = spark.sparkContext.broadcast((centroids(some[:, :half], count), centroids(some[:, half:], count)))
-    record = np.dtype([("id", "<i8"), ("v", "<f8", (width,))])
+    single = vectors.schema[vector].dataType.elementType.typeName() == "float"
+    record = np.dtype([("id", "<i8"), ("v", "<f4" if single else "<f8", (width,))])
 
     def records(frame: pd.DataFrame) -> np.ndarray:
         data = np.empty(len(frame), record)
@@ -119,6 +169,9 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = 20, candidates: int
     held = np.zeros(count * count, np.int64)
     for r in index.groupBy("cell").count().collect():  # no more rows than cells
         held[r["cell"]] = r["count"]
+    asking = rows.where("asks").select("id", "v")
+    if held.sum() > candidates + top + 1:
+        candidates = max(candidates, enough(asking, index, record, books.value, held, top, recall))
     held = spark.sparkContext.broadcast(held)
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,15 +185,10 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = 20, candidates: int
     def rank(asked: pd.DataFrame, stocked: pd.DataFrame) -> pd.DataFrame:
         q, v = (np.frombuffer(b"".join(x["record"]), record) for x in (asked, stocked))
         v = v[np.argsort(v["id"])]
-        # Summed in the same order for every pair, so that equal vectors score the same.
-        score = np.einsum("qd,vd->qv", q["v"], v["v"])
-        score[q["id"][:, None] == v["id"]] = -np.inf
-        best = np.argsort(-score, axis=1, kind="stable")[:, :top]
-        found = pd.DataFrame({"query_id": np.repeat(q["id"], best.shape[1]), "id": v["id"][best].ravel(),
-                              "score": np.take_along_axis(score, best, axis=1).ravel()})
-        return found[found["score"] > -np.inf]
-
-    visits = stored(rows.where("asks").select("id", "v").repartition("id").mapInPandas(visit, "cell long, record binary"), "cell-visits")
+        of, found, score = best(q, v, top)
+        return pd.DataFrame({"query_id": q["id"][of], "id": v["id"][found], "score": score})
+
+    visits = stored(asking.repartition("id").mapInPandas(visit, "cell long, record binary"), "cell-visits")
     sizes = [part.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
              for part, size, name in ((index, GROUP_VECTORS, "vectors"), (visits, GROUP_QUERIES, "queries"))]
     groups, keys = stored(sizes[0].join(sizes[1], "cell"), "cell-groups"), ["cell", "vectors_group", "queries_group"]

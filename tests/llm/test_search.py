@@ -67,3 +67,11 @@ def test_recall(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found, exact = ranked(nearest(vectors, F.col("vec_id") % 100 == 0, top=10, candidates=1500)), brute_force(rows, range(0, 6000, 100), 10)
     assert np.mean([len({*found[q]} & {*exact[q]}) / 10 for q in exact]) > 0.9
+
+
+def test_recall_of_evenly_spread_vectors(spark):
+    data = np.random.default_rng(2).normal(size=(6000, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate((data / np.linalg.norm(data, axis=1, keepdims=True)).astype(np.float32))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found, exact = ranked(nearest(vectors, F.col("vec_id") % 50 == 0, top=10, candidates=500)), brute_force(rows, range(0, 6000, 50), 10)
+    assert np.mean([len({*found[q]} & {*exact[q]}) / 10 for q in exact]) > 0.9

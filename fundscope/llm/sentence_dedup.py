@@ -1,7 +1,8 @@
 """Removes passages that repeat across documents, by hashes of runs of consecutive sentences.
 
-From every sentence on, the shortest run of sentences that is long enough to count as a passage is
-hashed. Runs that occur more than once anywhere are repeated; all their occurrences but the first
+The shortest run of sentences that is long enough to count as a passage is hashed from every sentence
+on and up to every sentence, so that the runs inside a passage reach both of its ends. A text too short
+to hold any run is hashed as a whole. Runs that occur more than once anywhere are repeated; all their occurrences but the first
 (by document key and position) are removed, sentence by sentence. The first occurrence stays.
 """
 
@@ -23,20 +24,24 @@ SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s)|\n)\s*|[^.!?\n]*[.!?]+|[^.!?\n]
 
 
 def runs(sentences: list[str], min_words: int) -> list[tuple[int, int, int]]:
-    """``(first sentence, sentences, hash)`` of the shortest run from each sentence that has at least
-    ``min_words`` words in two or more sentences, or twice as many words in one. Case and white space
-    do not count."""
-    words = [s.lower().split() for s in sentences]
-    before = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-    joined = [" ".join(w).encode("utf-8", "replace") for w in words]
-    ends = np.searchsorted(before, before[:-1] + min_words)
-    found = []
-    for i, end in enumerate(ends.tolist()):
-        if end == i + 1 and len(words[i]) < 2 * min_words:
-            end += 1
-        if end <= len(sentences) and words[i]:
-            found.append((i, end - i, xxhash.xxh64_intdigest(b"\n".join(x for x in joined[i:end] if x)) - (1 << 63)))
-    return found
+    """``(first sentence, sentences, hash)`` of the shortest runs from each sentence on and up to each
+    sentence that have at least ``min_words`` words in two or more sentences, or twice as many words in
+    one; of the whole text if it has no such run. Case and white space do not count."""
+    words = [(i, w) for i, s in enumerate(sentences) if (w := s.lower().split())]
+    if not words:
+        return []
+    before = np.concatenate([[0], np.cumsum([len(w) for _, w in words])]).astype(np.int64)
+    joined = [" ".join(w).encode("utf-8", "replace") for _, w in words]
+    ends = np.searchsorted(before, before[:-1] + min_words).tolist()
+    begins = (np.searchsorted(before, before[1:] - min_words, side="right") - 1).tolist()
+    found = set()
+    for i, (begin, end) in enumerate(zip(begins, ends, strict=True)):
+        alone = len(words[i][1]) >= 2 * min_words
+        found.add((i, end if alone else max(end, i + 2)))
+        found.add((begin if alone else min(begin, i - 1), i + 1))
+    found = {(b, e) for b, e in found if b >= 0 and e <= len(words)} or {(0, len(words))}
+    return [(words[b][0], words[e - 1][0] + 1 - words[b][0], xxhash.xxh64_intdigest(b"\n".join(joined[b:e])) - (1 << 63))
+            for b, e in sorted(found)]
 
 
 def joined_runs(runs_of: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def test_repeated_passages(spark, odd_documents, no_documents):
     texts = ["Own start of one. " + passage + "Own end of one.", "Another own start. " + passage + "Another own end.", "Short. Short. Short.", "Short. Short. Short.", passage]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, own int")
     found = {r.doc_id: r for r in remove_repeats(docs).collect()}
-    assert [found[i].text for i in range(5)] == [texts[0], "Another own start. Another own end.", texts[2], texts[3], ""]
-    assert [found[i].n_removed for i in range(5)] == [0, 3, 0, 0, 3] and found[1].n_sentences == 5
+    assert [found[i].text for i in range(5)] == [texts[0], "Another own start. Another own end.", texts[2], "", ""]
+    assert [found[i].n_removed for i in range(5)] == [0, 3, 0, 3, 3] and found[1].n_sentences == 5
     odd = remove_repeats(odd_documents)
     assert odd.columns == [*odd_documents.columns, "n_sentences", "n_removed"] and odd.count() == odd_documents.count()
     before = {r.doc_id: r.text for r in odd_documents.collect()}
@@ -82,6 +82,20 @@ def test_repeated_passages(spark, odd_documents, no_documents):
     assert remove_repeats(no_documents).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    def sentence(name, n):
+        return " ".join(f"{name}{i}" for i in range(n)) + ". "
+
+    passage = sentence("a", 30) + sentence("b", 12) + sentence("c", 12)
+    short, single = "Only four words here.", sentence("d", 40)
+    texts = [sentence("e", 9) + passage + sentence("f", 9), sentence("g", 9) + passage + sentence("h", 9), short, short, single, single,
+             sentence("i", 30) + short, sentence("j", 30) + single]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
+    # Short texts go as copies of whole documents only, not where they are a part of another text.
+    assert [found[i] for i in range(8)] == [texts[0], sentence("g", 9) + sentence("h", 9), short, "", single, "", texts[6], texts[7]]
+
+
 @pytest.mark.parametrize("text", ["", "a", "One. Two? Three!\nFour", "...", "\n\n", "3.14 is one. v1.2", "no end", " . a . "])
 def test_sentences_keep_every_sign(text):
     assert "".join(SENTENCE.findall(text)) == text

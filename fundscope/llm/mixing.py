@@ -28,7 +28,8 @@ def split_budget(nodes: DataFrame, parents: list[str], order: list[str]) -> Data
     """``nodes`` (weight, capacity, parent_budget) with the ``budget`` of each.
 
     Children fill up in the order of capacity / weight. The first one that has room for its part
-    sets the rate, in tokens per weight, that it and all later ones get.
+    sets the rate, in tokens per weight, that it and all later ones get. Of children with equal
+    capacity / weight, the first one has the highest rate.
     """
     siblings = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
     by_room = siblings.orderBy(F.col("capacity") / F.col("weight"), *order)
@@ -36,7 +37,7 @@ def split_budget(nodes: DataFrame, parents: list[str], order: list[str]) -> Data
     rated = nodes.withColumn("rate", (F.col("parent_budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0)))
                              / F.sum("weight").over(onwards))
     has_room = F.col("capacity") > F.col("rate") * F.col("weight")
-    final = F.min(F.when(has_room, F.struct(F.col("capacity") / F.col("weight"), F.col("rate")))).over(siblings)["rate"]
+    final = -F.min(F.when(has_room, F.struct(F.col("capacity") / F.col("weight"), (-F.col("rate")).alias("rate")))).over(siblings)["rate"]
     budget = F.least(F.col("capacity").cast("double"), F.coalesce(final * F.col("weight"), F.col("capacity").cast("double")))
     return rated.withColumn("budget", budget).drop("rate")
 

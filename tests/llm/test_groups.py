@@ -109,6 +109,13 @@ def test_mix_redistributes_to_siblings_first(spark):
     assert {r.source for r in mix(docs, levels, {("p", "x"): 0.0}, share=1.0).collect()} == {"y", "z"}
 
 
+def test_mix_shares_evenly_among_equal_siblings(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"), F.lit("word").alias("text"))
+    for budget, weights, wanted in ((150, {}, (50, 50, 50)), (240, {}, (80, 80, 80)), (150, {("s2",): 0.5}, (60, 60, 30)), (300, {}, (100, 100, 100))):
+        taken = Counter(r.source for r in mix(docs, {"source": F.col("source")}, weights, share=budget / 300).collect())
+        assert taken == dict(zip(("s0", "s1", "s2"), wanted, strict=True))
+
+
 def test_mix_takes_a_prefix_of_a_seeded_order(documents):
     levels = {"lang": F.col("lang")}
     small, large = ({r.doc_id for r in mix(documents, levels, {}, share=s, seed=3).collect()} for s in (0.2, 0.5))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundscope.llm.language import fit_languages, predict_language
 from fundscope.llm.mixing import mix
+from fundscope.llm.personal_data import KINDS, fit_tagger, personal_data
 from fundscope.llm.phrase_index import contamination
 from fundscope.llm.sentence_dedup import remove_repeats
 from fundscope.llm.sharding import assign_shards
@@ -19,6 +20,7 @@ from fundscope.llm.simhash import simhash_groups
 from fundscope.llm.token_count import token_count
 from fundscope.llm.token_store import read_tokens, write_tokens
 from fundscope.llm.vector_search import nearest
+from fundscope.llm.whitening import steps_of, whiten
 from fundscope.session import work_dir
 from fundscope.sources.tables import read_table
 
@@ -101,3 +103,25 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth one."""
     return nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's place along the 16 leading axes of the table, in standard deviations. ``deviation``
+    is null where it exceeds a long."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", steps_of("embedding").alias("x"))
+    return whiten(vectors).select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: how many of each kind are written the usual way, a checksum of where
+    those are, and where all are that were found."""
+    docs = read_table(spark, base_dir, "documents")
+    found = personal_data(docs, fit_tagger(docs)).withColumn("usual", F.filter("personal", lambda s: s["by_rule"]))
+
+    def places(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(places("usual"), 256).alias("base_sha256"), places("personal").alias("spans"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundscope.llm.shared import send_package, unused
 
 # Words of many texts that are searched at once; a longer text is searched alone.
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 200_000
 
 Run = tuple[int, int, int]  # first word, words, period
 
@@ -128,16 +128,17 @@ def word_runs(docs: DataFrame, least_words: int = 6, least_times: int = 4, text:
     @F.pandas_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            split = [t.encode("utf-8").split() for t in texts.fillna("")]
-            runs, held, size = [], [], 0
-            for i, words in enumerate(split):
-                held.append(words)
-                size += len(words)
-                if size >= BATCH_WORDS or i == len(split) - 1:
-                    runs += find_runs(held, least_words, least_times)
+            runs, kept, held, size = [], [], [], 0
+            for i, text in enumerate(texts.fillna("")):
+                held.append(text.encode("utf-8").split())
+                size += len(held[-1])
+                # Only the words of a part of the batch are held at a time.
+                if size >= BATCH_WORDS or i == len(texts) - 1:
+                    found = find_runs(held, least_words, least_times)
+                    runs += [[dict(zip(("start", "length", "period"), r, strict=True)) for r in own] for own in found]
+                    kept += [collapse(w, r).decode("utf-8") for w, r in zip(held, found, strict=True)]
                     held, size = [], 0
-            yield pd.DataFrame({"runs": [[dict(zip(("start", "length", "period"), r, strict=True)) for r in own] for own in runs],
-                                "collapsed": [collapse(w, r).decode("utf-8") for w, r in zip(split, runs, strict=True)]})
+            yield pd.DataFrame({"runs": runs, "collapsed": kept})
 
     own, = unused(docs, "found")
     rows = docs.withColumn(own, find(text))

@@ -37,6 +37,7 @@ BLOCK_BYTES = 1 << 20
 KNOWN_WORDS = 600_000
 # Letters, and ASCII signs after them (an apostrophe may begin a contraction).
 WORD_AND_SIGNS = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]*)")
+LETTERS = regex.compile(r"\p{L}+")
 
 BLOCKS = ("part int, first_id long, last_id long, dictionary string, width int, n_tokens long, "
           "ids array<long>, starts array<long>, offsets array<int>, payload binary")
@@ -84,8 +85,9 @@ class WordEncoder:
         if letters.isascii():
             letters = letters.lower()
         else:
-            letters = unicodedata.normalize("NFC", letters).replace("Σ", "σ")
-            if len(letters) != len(letters := letters.lower()):  # a lower-case form with marks that are no letters
+            letters = unicodedata.normalize("NFC", letters).replace("Σ", "σ").lower()
+            # Some letters become a letter and a mark in either step, and the library splits words at marks.
+            if not LETTERS.fullmatch(letters):
                 return self._encode(word)
         return self._piece(letters) + self._piece(signs) if signs else self._piece(letters)
 
@@ -109,6 +111,12 @@ def word_encoder(path: str, width: int) -> WordEncoder:
     return WordEncoder(path, width)
 
 
+def with_missing(ids: pd.Series, missing: pd.Series) -> pd.Series:
+    """Integers of which some are missing. Pandas would otherwise turn all into floating-point numbers,
+    which cannot hold large ones."""
+    return ids.astype("Int64").mask(missing)
+
+
 def encoded(texts: pd.Series, tokenizer: str, end_id: int, width: int) -> list[bytes]:
     """Each text's ids and ``end_id``."""
     encode, end = word_encoder(tokenizer, width).encode, end_id.to_bytes(width, "little")
@@ -144,13 +152,13 @@ def pack(frames: Iterator[pd.DataFrame], dictionary: str, width: int) -> Iterato
                             columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
     for rows in frames:
-        for next_part, i, n, data in zip(rows["part"], rows["id"].astype(object), rows["n"], rows["data"], strict=True):
+        for next_part, i, missing, n, data in zip(rows["part"], rows["id"], rows["missing"], rows["n"], rows["data"], strict=True):
             if held and (next_part != part or size >= BLOCK_BYTES):
                 yield block()
                 start = start + sum(n for _, n, _ in held) if next_part == part else 0
                 held, size = [], 0
             part = next_part
-            held.append((None if pd.isna(i) else int(i), n, data))
+            held.append((None if missing else int(i), n, data))
             size += len(data)
     if held:
         yield block()
@@ -177,11 +185,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
         packer = compressor(shared.value)
         for rows in frames:
             ids = encoded(rows["text"], tokenizer, end_id, width)
-            yield pd.DataFrame({"part": np.searchsorted(bounds, rows["id"].fillna(-np.inf)), "id": rows["id"], "n": [len(x) // width for x in ids],
+            part = np.where(rows["missing"], 0, np.searchsorted(bounds, rows["id"]))
+            yield pd.DataFrame({"part": part, "id": rows["id"], "missing": rows["missing"], "n": [len(x) // width for x in ids],
                                 "data": [packer.compress(x) for x in ids]})
 
-    rows = docs.mapInPandas(compress, "part int, id long, n long, data binary")
-    rows = rows.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("part", "id", "data")
+    rows = docs.select(F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNull().alias("missing"), "text").mapInPandas(
+        compress, "part int, id long, missing boolean, n long, data binary")
+    rows = rows.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("part", F.desc("missing"), "id", "data")
     rows.mapInPandas(lambda frames: pack(frames, name, width), BLOCKS).write.parquet(os.path.join(path, "blocks"))
     spark.createDataFrame([(name, bytearray(dictionary))], "hash string, dictionary binary").write.parquet(os.path.join(path, "dictionary"))
     totals = spark.read.parquet(os.path.join(path, "blocks")).groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -212,13 +222,13 @@ def read_tokens(spark: SparkSession, path: str, keys: list[int] | None = None) -
             if (rows["dictionary"] != name).any():
                 raise ValueError("a block was compressed with another dictionary")
             ids = [np.frombuffer(reader.decompress(x), f"<u{w}").astype("<u4").tobytes() for x, w in zip(rows["frame"], rows["width"], strict=True)]
-            yield pd.DataFrame({"id": rows["id"], "start": rows["start"], "ids": ids})
+            yield pd.DataFrame({"id": with_missing(rows["id"], rows["missing"]), "start": rows["start"], "ids": ids})
 
     docs = blocks.join(spark.read.parquet(os.path.join(path, "parts")), "part").select(
         "tokens_before", "starts", "offsets", "payload", "width", "dictionary", F.posexplode("ids").alias("i", "id"))
     if keys is not None:
         docs = docs.where(F.col("id").isin(keys))
     begin, end = F.get("offsets", F.col("i")), F.get("offsets", F.col("i") + 1)
-    docs = docs.select("id", (F.col("tokens_before") + F.get("starts", F.col("i"))).alias("start"), "width", "dictionary",
+    docs = docs.select(F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNull().alias("missing"), (F.col("tokens_before") + F.get("starts", F.col("i"))).alias("start"), "width", "dictionary",
                        F.substring("payload", begin + 1, end - begin).alias("frame"))
     return docs.mapInPandas(expand, "id long, start long, ids binary")

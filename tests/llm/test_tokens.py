@@ -1,6 +1,7 @@
 """Token counts and stored token ids against the tokenizers library."""
 
 import os
+import unicodedata
 
 import numpy as np
 import pytest
@@ -37,6 +38,16 @@ def test_word_encoder_gives_the_library_ids(text):
     assert encoder.by_word and encoder.plain.fullmatch("word.") and np.frombuffer(encoder.encode(text), "<u2").tolist() == library_ids(text)
 
 
+def test_every_letter_gives_the_library_ids():
+    """Alone, inside of a word and before a sign: letters that become a letter and a mark are split there."""
+    encoder = WordEncoder(WORDS, 2)
+    letters = [chr(c) for c in range(0x30000) if unicodedata.category(chr(c))[0] in "LM"]
+    words = [w for c in letters for w in (c, f"a{c}b", f"x{c},")] + ["হয়", "সময়", "सड़क", "बड़"]
+    for i in range(0, len(words), 50_000):
+        found = LIBRARY.encode_batch(words[i:i + 50_000], add_special_tokens=False)
+        assert [w for w, x in zip(words[i:], found, strict=False) if encoder.encode(w) != np.array(x.ids, "<u2").tobytes()] == []
+
+
 def test_tokenizer_whose_tokens_cross_blanks_encodes_whole_texts(tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     text = "Some words,  apart \n and so on."
@@ -79,3 +90,10 @@ def test_single_documents_are_read_alone(spark, documents, tmp_path):
 def test_store_without_documents(spark, no_documents, tmp_path):
     write_tokens(no_documents, str(tmp_path / "none"), WORDS, end_id=2)
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_large_ids_beside_missing_ones(spark, tmp_path):
+    ids = [2 ** 53 + 1, None, 2 ** 63 - 1, None, -2 ** 63, 0]
+    write_tokens(spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string"), str(tmp_path / "large"), WORDS, end_id=2)
+    found = sorted(read_tokens(spark, str(tmp_path / "large")).collect(), key=lambda r: r.start)
+    assert [r.id for r in found] == [None, None, *sorted(i for i in ids if i is not None)]

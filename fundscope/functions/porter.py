@@ -1,14 +1,21 @@
-"""The original (1980) Porter suffix-stripping algorithm for one lower-case English word.
+"""Porter's (1980) suffix-stripping algorithm for one lower-case English word, with the usual later
+corrections: short and irregular words, 'ies' and 'ied', final 'y', and a few more suffixes.
 
 This is a small per-word helper. Jobs call it in Arrow batches and remember the words already stemmed
 (see ``fundscope.operators.textfeatures.stemmed_texts``).
-Words of one or two letters are returned unchanged.
 """
 
 from __future__ import annotations
 
 _VOWELS = "aeiou"
 
+# Words that the rules would stem wrongly, with their stems.
+IRREGULAR = {
+    "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "innings": "inning", "outings": "outing", "cannings": "canning",
+    "sky": "sky", "news": "news", "inning": "inning", "outing": "outing", "canning": "canning", "howe": "howe",
+    "proceed": "proceed", "exceed": "exceed", "succeed": "succeed",
+}
+
 
 def _is_consonant(word: str, i: int) -> bool:
     ch = word[i]
@@ -45,10 +52,10 @@ def _double_consonant(word: str) -> bool:
 
 
 def _cvc(word: str) -> bool:
-    """Ends consonant-vowel-consonant, the last consonant not w, x or y."""
+    """Ends consonant-vowel-consonant, the last consonant not w, x or y, or is a vowel and a consonant."""
     n = len(word)
     if n < 3:
-        return False
+        return n == 2 and not _is_consonant(word, 0) and _is_consonant(word, 1)
     return (_is_consonant(word, n - 3) and not _is_consonant(word, n - 2)
             and _is_consonant(word, n - 1) and word[-1] not in "wxy")
 
@@ -57,7 +64,7 @@ def _step1a(w: str) -> str:
     if w.endswith("sses"):
         return w[:-2]
     if w.endswith("ies"):
-        return w[:-2]
+        return w[:-1] if len(w) == 4 else w[:-2]
     if w.endswith("ss"):
         return w
     if w.endswith("s"):
@@ -66,6 +73,8 @@ def _step1a(w: str) -> str:
 
 
 def _step1b(w: str) -> str:
+    if w.endswith("ied"):
+        return w[:-1] if len(w) == 4 else w[:-2]
     if w.endswith("eed"):
         return w[:-1] if _measure(w[:-3]) > 0 else w
     for suffix in ("ed", "ing"):
@@ -84,15 +93,15 @@ def _step1b(w: str) -> str:
 
 
 def _step1c(w: str) -> str:
-    if w.endswith("y") and _has_vowel(w[:-1]):
+    if w.endswith("y") and len(w) > 2 and _is_consonant(w, len(w) - 2):
         return w[:-1] + "i"
     return w
 
 
-# Suffix replacements of steps 2 and 3 of the 1980 algorithm (condition m > 0 on the stem).
+# Suffix replacements of steps 2 and 3 (condition m > 0 on the stem).
 STEP2_RULES = [
     ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
-    ("abli", "able"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
+    ("bli", "ble"), ("alli", "al"), ("fulli", "ful"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
     ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
     ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
 ]
@@ -124,6 +133,14 @@ def _replace_step(w: str, rules) -> str:
     return stem + table[suffix] if _measure(stem) > 0 else w
 
 
+def _step2(w: str) -> str:
+    if w.endswith("alli") and _measure(w[:-4]) > 0:
+        return _step2(w[:-2])
+    if w.endswith("logi"):  # the 'l' belongs to the stem
+        return w[:-1] if _measure(w[:-3]) > 0 else w
+    return _replace_step(w, STEP2_RULES)
+
+
 def _step4(w: str) -> str:
     suffix = _longest(w, STEP4_SUFFIXES)
     if suffix is None:
@@ -148,15 +165,15 @@ def _step5(w: str) -> str:
 
 
 def porter_stem(word: str) -> str:
-    """Stem of one lower-case word under the 1980 Porter algorithm."""
+    """Stem of one lower-case word. Words of one or two letters are their own stems."""
     if word is None:
         return None
-    if len(word) <= 2:
-        return word
+    if len(word) <= 2 or word in IRREGULAR:
+        return IRREGULAR.get(word, word)
     w = _step1a(word)
     w = _step1b(w)
     w = _step1c(w)
-    w = _replace_step(w, STEP2_RULES)
+    w = _step2(w)
     w = _replace_step(w, STEP3_RULES)
     w = _step4(w)
     return _step5(w)

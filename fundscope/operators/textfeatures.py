@@ -11,7 +11,8 @@ table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -49,25 +50,37 @@ EXTRA_DROP_WORDS = ["title", "come"]
 # Words whose stems a task keeps in memory.
 REMEMBERED_WORDS = 500_000
 
-def count_matches(lowered: Column, pattern: str) -> Column:
-    """Non-overlapping left-to-right match count of a regular expression."""
-    return tx.pattern_count(lowered, pattern)
+# A regular expression that stands for one fixed text: plain signs, and escaped ones that are no letters.
+FIXED_TEXT = re.compile(r"(?:\\[^A-Za-z0-9]|[^\\.\[\](){}*+?^$|])+")
 
 
-def pattern_counts(texts: DataFrame, text_columns: list[str], patterns: list[str] = KEY_PATTERNS) -> DataFrame:
-    """Long form ``(id, text_column, pattern, count)``: every pattern in every lower-cased text,
-    zero counts included (missing text reads as '').
+def pattern_matches(lowered: Column, patterns: list[str]) -> Column:
+    """An array of how often each regular expression matches, non-overlapping and from left to right.
 
-    Texts are first put in long form so that one projection of ``len(patterns)`` counters serves
-    all text columns (a compact generated method instead of one per text and pattern).
+    Patterns that stand for one fixed text are counted in Arrow batches by Python's own text search, which
+    takes a small part of the time of a regular expression; Spark counts the others.
     """
+    fixed = {p: re.sub(r"\\(.)", r"\1", p) for p in patterns if FIXED_TEXT.fullmatch(p)}
+    wanted = list(fixed.values())
+
+    @F.pandas_udf("array<int>")
+    def count(texts: pd.Series) -> pd.Series:
+        return pd.Series([[text.count(f) for f in wanted] for text in texts], dtype=object)
+
+    found = count(lowered)
+    if len(fixed) == len(patterns):
+        return found
+    place = {p: i for i, p in enumerate(fixed)}
+    return F.array(*[F.get(found, F.lit(place[p])) if p in fixed else tx.pattern_count(lowered, p) for p in patterns])
+
+
+def pattern_counts(texts: DataFrame, text_columns: list[str], patterns: list[str] = KEY_PATTERNS) -> DataFrame:
+    """Long form ``(id, text_column, pattern, count)``: every pattern in every lower-cased text, zero counts
+    included (missing text reads as '')."""
     long = long_texts(texts, {c: F.col(c) for c in text_columns})
-    # The lower-cased text is its own column, so it is computed once per text, not per pattern.
     low = long.select("id", "text_column", F.lower(tx.empty_if_null("text")).alias("_low"))
-    counts = F.array(*[F.struct(F.lit(p).alias("pattern"), count_matches(F.col("_low"), p).alias("count"))
-                       for p in patterns])
-    return (low.select("id", "text_column", F.explode(counts).alias("_p"))
-            .select("id", "text_column", "_p.pattern", "_p.count"))
+    return low.select("id", "text_column", F.posexplode(pattern_matches(F.col("_low"), patterns)).alias("_i", "count")).select(
+        "id", "text_column", F.get(F.array(*map(F.lit, patterns)), F.col("_i")).alias("pattern"), "count")
 
 
 def word_and_upper_counts(texts: DataFrame, text_columns: list[str]) -> DataFrame:
@@ -96,9 +109,9 @@ def long_texts(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
 
 
 def sized_broadcast(df: DataFrame, max_bytes: int) -> DataFrame:
-    """``df`` (text columns only) marked for broadcast when it takes at most ``max_bytes``; otherwise
+    """``df`` marked for broadcast when it takes at most ``max_bytes`` written as text; otherwise
     unchanged, so the join falls back to a shuffle join."""
-    size = df.agg(F.sum(tx.row_bytes(*df.columns))).first()[0] or 0
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0
     return F.broadcast(df) if size <= max_bytes else df
 
 
@@ -171,15 +184,16 @@ def top_terms(stats: DataFrame, sizes: dict[str, int], score: str, term_col: str
     return ranked.where(F.col("_rank_one") < limit).drop("_one", "_rank_one")
 
 
-def tfidf(docs: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def tfidf(docs: DataFrame, sizes: dict[str, int], terms: Callable[[str], Column] = tx.terms) -> DataFrame:
     """``(id, text_column, term, weight)`` of L2-normalised TF-IDF over the kept vocabulary.
 
-    Terms are lower-cased runs of two or more word characters. The vocabulary of each column is
+    ``terms`` makes the array of terms of a text column; by default they are lower-cased runs of two or more
+    word characters. The vocabulary of each column is
     the N terms with the largest total count (ties by term). weight = tf * (ln((1+n)/(1+df)) + 1),
     n the documents of the column, df the documents holding the term, divided by the document's
     L2 norm over kept terms. Only non-zero weights are returned.
     """
-    toks = docs.select("id", "text_column", F.explode(tx.terms("text")).alias("term"))
+    toks = docs.select("id", "text_column", F.explode(terms("text")).alias("term"))
     tf = toks.groupBy("text_column", "id", "term").agg(F.count(F.lit(1)).alias("tf"))
     stats = tf.groupBy("text_column", "term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     vocab = top_terms(stats, sizes, "total", "term").select("text_column", "term", "df")
@@ -202,13 +216,13 @@ def ngrams(tokens: Column) -> Column:
     return F.array_distinct(F.concat(tokens, pairs))
 
 
-def ngram_bag(stemmed: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def ngram_bag(stemmed: DataFrame, sizes: dict[str, int], terms: Callable[[str], Column] = tx.terms) -> DataFrame:
     """``(id, text_column, ngram, value=1)`` for the N n-grams of each text column that occur in the
-    most documents (ties by n-gram ascending)."""
+    most documents (ties by n-gram ascending). ``terms`` makes the array of terms of a text column."""
     # Terms are materialised as a column first, so the pair-building lambda indexes an array
     # instead of re-tokenising the text for every position.
-    terms = stemmed.select("id", "text_column", tx.terms("stem_text").alias("_terms"))
-    present = terms.select("id", "text_column", F.explode(ngrams(F.col("_terms"))).alias("ngram"))
+    split = stemmed.select("id", "text_column", terms("stem_text").alias("_terms"))
+    present = split.select("id", "text_column", F.explode(ngrams(F.col("_terms"))).alias("ngram"))
     df_counts = present.groupBy("text_column", "ngram").agg(F.count(F.lit(1)).alias("df"))
     vocab = top_terms(df_counts, sizes, "df", "ngram").select("text_column", "ngram")
     return present.join(F.broadcast(vocab), ["text_column", "ngram"]).select(

@@ -27,7 +27,7 @@ def five_texts(spark: SparkSession, base_dir: str, extra: list[str] | None = Non
     (missing when the application has no line) and the title."""
     apps = tables.distinct_applications(spark, base_dir, columns=[
         "project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4",
-        "project_resource_summary", "project_title", *(extra or [])])
+        "project_resource_summary", "project_title", *(extra or [])], texts=True)
     t1, t2 = tx.merged_essays("project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4")
     desc = resource_rollup_wide(tables.resources(spark, base_dir)).select("id", "resource_description")
     base = apps.select("id", "split", "project_is_approved", t1.alias("text_1"), t2.alias("text_2"),

@@ -279,7 +279,7 @@ def cleaning_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(id, text_column, text)`` of the joined essay, title and summary ('nan' when missing)."""
     apps = tables.distinct_applications(spark, base_dir, columns=[
         "project_title", "project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4",
-        "project_resource_summary"])
+        "project_resource_summary"], texts=True)
     essay = tx.join_essays("project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4")
     return tf.long_texts(apps, {"project_essay": essay, "title": tx.nan_if_null("project_title"),
                                 "resource_summary": tx.nan_if_null("project_resource_summary")})
@@ -308,7 +308,7 @@ def ngram_bag(spark: SparkSession, base_dir: str) -> DataFrame:
 def tfidf_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     apps = tables.distinct_applications(spark, base_dir, columns=[
         "project_title", "project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4",
-        "project_resource_summary"])
+        "project_resource_summary"], texts=True)
     essay = tx.join_essays("project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4")
     return tf.long_texts(apps, {"title": F.col("project_title"), "project_essay": essay,
                                 "resource_summary": F.col("project_resource_summary")})

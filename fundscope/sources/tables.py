@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope.session import work_dir
+
 _APPLICATION_FIELDS = [
     ("id", T.StringType()),
     ("teacher_id", T.StringType()),
@@ -65,6 +67,10 @@ SCHEMAS = {
 APPLICATION_COLUMNS = ["id", "split"] + [n for n, _ in _APPLICATION_FIELDS[1:]] + ["project_is_approved"]
 
 
+# Places of repeated rows that a join sends to every executor (some 100 bytes each).
+BROADCAST_PLACES = 500_000
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` inside an input folder (one parquet file or folder per table)."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -113,6 +119,26 @@ def distinct_on_id(df: DataFrame) -> DataFrame:
     return df.repartition("id").distinct()
 
 
+def first_copies(df: DataFrame, key: str = "id") -> DataFrame:
+    """``df``, read from Parquet files, without the rows whose ``key`` also stands in an earlier place.
+
+    Only keys and their places in the files are shuffled. The places of later copies are written to the shared
+    folder and taken out where the rows lie, so wide rows are never moved unless a large part of them are
+    copies.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    places = df.select(key, place.alias("place"))
+    repeated = places.groupBy(key).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = places.join(repeated, key).where("place != first").select("place.*")
+    path = os.path.join(work_dir(df.sparkSession, "later_copies"), "places")
+    later.write.parquet(path)
+    later = df.sparkSession.read.schema(later.schema).parquet(path)
+    if later.count() <= BROADCAST_PLACES:
+        later = F.broadcast(later)
+    own = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return own.join(later, (F.col("_file") == F.col("file_path")) & (F.col("_row") == F.col("row_index")), "left_anti").drop("_file", "_row")
+
+
 def distinct_train(train: DataFrame) -> DataFrame:
     """One row per labelled application id (repeated rows are exact copies)."""
     return distinct_on_id(train)
@@ -138,9 +164,13 @@ def combine_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     return distinct_on_id(application_rows(train, test))
 
 
-def distinct_applications(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+def distinct_applications(spark: SparkSession, base_dir: str, columns: list[str] | None = None, texts: bool = False) -> DataFrame:
     """Labelled and unlabelled applications, one row per id (see ``combine_applications``).
 
+    With ``texts`` repeated rows are found by their ids and taken out where they lie, as long texts cost more
+    to shuffle than it takes to read the ids first. Tables too small to be read by all tasks are shuffled even
+    then, which spreads the work on their texts.
+
     ``columns`` prunes the read to what the caller needs; ``id``, ``split`` and the label are
     always kept. Pruning happens before the deduplication shuffle.
     """
@@ -151,4 +181,6 @@ def distinct_applications(spark: SparkSession, base_dir: str, columns: list[str]
         keep = [c for c in APPLICATION_COLUMNS if c in wanted and c not in ("split", "project_is_approved")]
         tr = tr.select(*keep, "project_is_approved")
         ts = ts.select(*keep)
+    if texts and tr.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return application_rows(first_copies(tr), ts)
     return combine_applications(tr, ts)

@@ -86,3 +86,11 @@ def test_porter_stems_of_the_original_paper():
              "electrical": "electr", "adjustment": "adjust", "adoption": "adopt", "controll": "control",
              "generalizations": "gener", "oscillators": "oscil", "a": "a", "is": "is"}
     assert {w: porter_stem(w) for w in pairs} == pairs
+
+
+def test_porter_stems_with_later_corrections():
+    """Stems worked out by hand from the rules."""
+    pairs = {"skies": "sky", "dying": "die", "news": "news", "succeed": "succeed", "ties": "tie", "flies": "fli", "died": "die", "cried": "cri",
+             "enjoy": "enjoy", "cry": "cri", "by": "by", "sly": "sli", "dry": "dri", "ably": "abli", "possibly": "possibl", "hopefully": "hope",
+             "biologically": "biolog", "geologi": "geolog", "radically": "radic", "used": "use", "aged": "age", "as": "as", "gas": "ga"}
+    assert {w: porter_stem(w) for w in pairs} == pairs

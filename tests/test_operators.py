@@ -238,6 +238,8 @@ def test_pattern_counts_are_non_overlapping(spark):
     assert out[("a", "art")] == 2 and out[("a", r"\.\.\.")] == 1 and out[("a", r"\.")] == 3
     assert out[("a", "!")] == 2 and out[("a", r"\\r")] == 1 and out[("a", r"\"")] == 2 and out[("a", "etc")] == 2
     assert all(v == 0 for (c, _), v in out.items() if c == "b")
+    mixed = {(r.text_column, r.pattern): r["count"] for r in tf.pattern_counts(texts, ["a", "b"], ["a[rt]+", "etc", "q|n"]).collect()}
+    assert [mixed["a", p] for p in ("a[rt]+", "etc", "q|n")] == [2, 2, 3]
 
 
 def test_p_values_match_student_t():

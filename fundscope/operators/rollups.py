@@ -81,6 +81,34 @@ def resource_rollup(resources: DataFrame) -> DataFrame:
     )
 
 
+def partial_rollup(resources: DataFrame) -> DataFrame:
+    """What ``merged_rollup`` needs of some lines of each application: sums and extremes, the distinct prices,
+    and the lines themselves for the description list."""
+    line = F.struct(F.coalesce("description", F.lit("nan")).alias("d"), F.col("quantity").alias("q"), F.col("price").alias("p"))
+    return resources.withColumn("cents", cents("price")).groupBy("id").agg(
+        F.count("price").alias("n_price"), F.sum("cents").alias("cents"), F.min("price").alias("price_min"), F.max("price").alias("price_max"),
+        F.collect_set("price").alias("prices"), F.bool_or(F.col("price").isNull()).alias("no_price"),
+        F.count("quantity").alias("n_quantity"), F.sum("quantity").cast("long").alias("quantity"),
+        F.min("quantity").alias("quantity_min"), F.max("quantity").alias("quantity_max"), F.collect_list(line).alias("lines"))
+
+
+def merged_rollup(parts: DataFrame) -> DataFrame:
+    """The rows of ``resource_rollup`` over all lines, from the ``partial_rollup`` of any division of them."""
+    whole = parts.groupBy("id").agg(
+        *[F.sum(c).alias(c) for c in ("n_price", "cents", "n_quantity", "quantity")],
+        *[F.min(c).alias(c) for c in ("price_min", "quantity_min")], *[F.max(c).alias(c) for c in ("price_max", "quantity_max")],
+        F.bool_or("no_price").alias("no_price"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("prices", "lines")])
+    price_sum = from_cents("cents")
+    return whole.select(
+        "id", F.col("n_price").alias("price_count"), price_sum.alias("price_sum"), "price_min", "price_max",
+        (F.col("price_max") - F.col("price_min")).alias("price_range"), safe_div(price_sum, F.col("n_price")).alias("price_mean"),
+        (F.size(F.array_distinct("prices")) + F.col("no_price").cast("int")).cast("long").alias("price_unique"),
+        F.col("quantity").alias("quantity_sum"), "quantity_min", "quantity_max",
+        safe_div(F.col("quantity").cast("double"), F.col("n_quantity")).alias("quantity_mean"),
+        F.array_join(F.transform(F.array_sort("lines"), lambda s: s["d"]), ", ").alias("description_ttl"),
+        safe_div(price_sum, F.col("quantity")).alias("mean_price"))
+
+
 def resource_rollup_wide(resources: DataFrame) -> DataFrame:
     """Second rollup: item count, totals, weighted average price, extremes and means of quantity,
     unit price and line cost (0 where no value), spreads, a cost bucket and the description text."""

@@ -169,6 +169,53 @@ def positive_probability(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("id", vector_to_array("probability")[1].alias("prob"))
 
 
+def auc_by_round(model: GBTClassificationModel, held: DataFrame) -> list[float | None]:
+    """The rank AUC on the rows ``held`` (features, label) after each boosting round of one fitted model.
+
+    All trees score the rows in one pass; a row's margin after a round is the sum of its trees so far.
+    """
+    scored = held.select("features", "label")
+    for i, tree in enumerate(model.trees):
+        scored = tree.copy().setPredictionCol(f"tree_{i}").transform(scored)
+    steps = F.array(*[F.col(f"tree_{i}") * w for i, w in enumerate(model.treeWeights)])
+    rounds = F.sequence(F.lit(1), F.size("steps"))
+    margins = F.transform(rounds, lambda n: F.reduce(F.slice("steps", 1, n), F.lit(0.0), lambda a, b: a + b))
+    long = scored.select("label", steps.alias("steps")).select("label", F.posexplode(margins).alias("round", "score"))
+    found = {int(x["feature"]): x["auc"] for x in rank_auc(long.select(F.col("round").cast("string").alias("feature"), "score", "label")).collect()}
+    return [found.get(i) for i in range(len(model.treeWeights))]
+
+
+def stopping_round(aucs: list[float | None], patience: int) -> int:
+    """The number of rounds to keep when training stops after ``patience`` rounds without a better AUC."""
+    best = 0
+    for i, auc in enumerate(aucs):
+        if (auc or 0) > (aucs[best] or 0):
+            best = i
+        if i - best >= patience:
+            break
+    return best + 1
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` boosting rounds."""
+    gateway = SparkSession.active().sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights[:rounds], strict=True)):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    return model._copyValues(GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights)))
+
+
+def fit_until_stopped(train: DataFrame, held: DataFrame, params: dict, patience: int) -> GBTClassificationModel:
+    """A boosted-tree model of the rounds up to the best AUC on ``held`` that ``patience`` further rounds do not
+    beat. All rounds are fitted, so a patience of as many or more changes nothing."""
+    model = gbt(params).fit(train)
+    if patience >= len(model.treeWeights):
+        return model
+    return first_rounds(model, stopping_round(auc_by_round(model, held), patience))
+
+
 def _fold_auc(scored: DataFrame) -> float | None:
     res = rank_auc(scored.select(F.lit("model").alias("feature"), F.col("prob").alias("score"), "label")).first()
     return res["auc"] if res else None

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,6 @@ from pyspark import cloudpickle
 from fundscope.functions import porter
 from fundscope.functions import text as tx
 from fundscope.functions.porter import porter_stem
-from fundscope.operators.ordered import running_totals
 
 # Ship the stemmer to Python workers by value, so executors need only PySpark installed.
 cloudpickle.register_pickle_by_value(porter)
@@ -171,17 +170,11 @@ def top_terms(stats: DataFrame, sizes: dict[str, int], score: str, term_col: str
     """For each text column, the ``sizes[column]`` terms with the largest ``score``, ties by term
     ascending.
 
-    The rank of a term inside its column is a distributed running count over the order
-    (score descending, term ascending): the table is range-partitioned once, so no column's
-    vocabulary is sorted in a single task and the input is computed once for all columns.
+    Every task keeps the best terms of its part in a heap of that size, and only those meet in one task,
+    so no vocabulary is sorted or stored as a whole. Each column's terms are counted in a branch of their own.
     """
-    ones = stats.withColumn("_one", F.lit(1))
-    ranked = running_totals(ones, ["text_column"], [F.col(score).desc(), F.col(term_col).asc()], ["_one"],
-                            prefix="_rank")
-    limit = F.lit(None).cast("long")
-    for c, n in sizes.items():
-        limit = F.when(F.col("text_column") == F.lit(c), F.lit(n)).otherwise(limit)
-    return ranked.where(F.col("_rank_one") < limit).drop("_one", "_rank_one")
+    best = [stats.where(F.col("text_column") == c).orderBy(F.desc(score), term_col).limit(n) for c, n in sizes.items()]
+    return reduce(DataFrame.unionByName, best)
 
 
 def tfidf(docs: DataFrame, sizes: dict[str, int], terms: Callable[[str], Column] = tx.terms) -> DataFrame:

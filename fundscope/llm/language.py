@@ -23,8 +23,10 @@ from sentencepiece import SentencePieceProcessor
 from fundscope.llm.shared import send_package, stored
 
 WORD = re.compile(r"[^\W\d_]+")
-# Longer words are scored in parts of this length.
+# The probabilities are learned from longer words in parts of this length. Scores take them whole.
 MAX_LETTERS = 32
+# Letters after which the probabilities in a pass are scaled, as those of long words are too small for a number.
+SCALED_AFTER = 16
 # Labelled texts per language that the probabilities are fitted on, chosen by the hash of their key.
 SAMPLE_DOCS = 500
 ROUNDS = 4
@@ -40,7 +42,12 @@ LETTER_BITS = 21
 
 
 def words(text: str) -> list[str]:
-    found = WORD.findall(text.lower())
+    return WORD.findall(text.lower())
+
+
+def short_words(text: str) -> list[str]:
+    """The words of a text, longer ones in parts."""
+    found = words(text)
     if max(map(len, found), default=0) > MAX_LETTERS:
         return [w[i:i + MAX_LETTERS] for w in found for i in range(0, len(w), MAX_LETTERS)]
     return found
@@ -72,16 +79,18 @@ class PieceModel:
         self.below = np.array([*map(edges.get, self.edges[:-1].tolist()), 0], np.int64)
         self.piece_at = np.array(piece_at, np.int64)
         self.probability = np.vstack([probability, np.full((1, probability.shape[1]), UNKNOWN)])
+        self.longest = max(map(len, pieces), default=1)
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, probability.shape[1]))
 
     def cuts(self, batch: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Every piece in every word, as (begin, end, words, their pieces), ordered by begin."""
-        letters = np.array(batch, f"U{MAX_LETTERS}").view(np.uint32).reshape(-1, MAX_LETTERS).astype(np.int64)
-        for begin in range(MAX_LETTERS):
+        width = max(map(len, batch))
+        letters = np.array(batch, f"U{width}").view(np.uint32).reshape(-1, width).astype(np.int64)
+        for begin in range(width):
             word = np.flatnonzero(letters[:, begin])
             node = np.zeros(len(word), np.int64)
-            for end in range(begin + 1, MAX_LETTERS + 1):
+            for end in range(begin + 1, width + 1):
                 if not len(word):
                     break
                 edge = node << LETTER_BITS | letters[word, end - 1]
@@ -98,12 +107,27 @@ class PieceModel:
                 languages: slice | list[int] = slice(None)) -> np.ndarray:
         """Probability of each word's first n letters, summed over all ways to cut them."""
         probability = self.probability[:, languages]
-        ahead = np.zeros((len(batch), MAX_LETTERS + 1, probability.shape[1]))
+        ahead = np.zeros((len(batch), max(map(len, batch)) + 1, probability.shape[1]))
         ahead[:, 0] = 1
         for begin, end, word, piece in cuts:
             ahead[word, end] += ahead[word, begin] * probability[piece]
         return ahead
 
+    def log_probability(self, batch: list[str]) -> np.ndarray:
+        """Log probability of each word, however long, per language, summed over all ways to cut it."""
+        size, scale, scaled = np.array([len(w) for w in batch]), np.zeros((len(batch), self.probability.shape[1])), 0
+        ahead = np.zeros((len(batch), size.max() + 1, self.probability.shape[1]))
+        ahead[:, 0] = 1
+        for begin, end, word, piece in self.cuts(batch):
+            if begin >= scaled + SCALED_AFTER:
+                # Pieces that begin earlier reach no further than the longest one.
+                going, scaled = np.flatnonzero(size > begin), begin
+                factor = ahead[going, begin]
+                ahead[going, begin:begin + self.longest] /= factor[:, None]
+                scale[going] += np.log(factor)
+            ahead[word, end] += ahead[word, begin] * self.probability[piece]
+        return np.log(ahead[np.arange(len(batch)), size]) + scale
+
     def expected(self, batch: list[str], times: np.ndarray, column: int) -> np.ndarray:
         """How often each piece is used in ``batch`` under one language, over all ways to cut."""
         cuts, probability = [*self.cuts(batch)], self.probability[:, column]
@@ -130,9 +154,15 @@ class PieceModel:
             if len(new) >= BATCH_WORDS or size >= WAITING_WORDS or i == len(texts) - 1:
                 if len(self.known) + len(new) > KNOWN_WORDS:
                     self.known, self.scores, new = {}, self.scores[:0], {w for _, found in waiting for w in found}
-                new = [*new]
-                for at in range(0, len(new), BATCH_WORDS):
-                    self._learn(new[at:at + BATCH_WORDS])
+                batch: list[str] = []
+                for word in sorted(new, key=len):
+                    # The last word is the longest and sets the room that each takes.
+                    if batch and (len(batch) + 1) * max(len(word), MAX_LETTERS) > BATCH_WORDS * MAX_LETTERS:
+                        self._learn(batch)
+                        batch = []
+                    batch.append(word)
+                if batch:
+                    self._learn(batch)
                 for k, found in waiting:
                     own = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
                     total[k] = np.fromiter(found.values(), float, len(found)) @ self.scores[own]
@@ -140,11 +170,11 @@ class PieceModel:
         return total
 
     def _learn(self, batch: list[str]) -> None:
-        ends = self.forward(batch, self.cuts(batch))[np.arange(len(batch)), [len(w) for w in batch]]
+        ends = self.log_probability(batch)
         start = len(self.known)
         if start + len(batch) > len(self.scores):
             self.scores = np.vstack([self.scores, np.empty((max(len(batch), len(self.scores)), ends.shape[1]))])
-        self.scores[start:start + len(batch)] = np.log(ends)
+        self.scores[start:start + len(batch)] = ends
         self.known.update(zip(batch, range(start, start + len(batch)), strict=True))
 
 
@@ -165,7 +195,7 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_DOC
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
-            found = Counter((lang, w) for lang, text in zip(rows["lang"], rows["text"], strict=True) for w in words(text))
+            found = Counter((lang, w) for lang, text in zip(rows["lang"], rows["text"], strict=True) for w in short_words(text))
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["lang", "word", "n"])
 
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= part[F.col("lang")]).select("lang", "text")

@@ -1,8 +1,10 @@
 """Benchmark passages, repeated passages, languages and the whole pipeline."""
 
 import os
+import random
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 import corpus_pipeline
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from fundscope.llm import jobs
 from fundscope.llm import phrase_index as pi
 from fundscope.llm.language import PieceModel, fit_languages, predict_language
-from fundscope.llm.sentence_dedup import SENTENCE, remove_repeats
+from fundscope.llm.sentence_dedup import remove_repeats, sentences_of
 from fundscope.sources.tables import read_table
 
 
@@ -98,7 +100,45 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
 
 @pytest.mark.parametrize("text", ["", "a", "One. Two? Three!\nFour", "...", "\n\n", "3.14 is one. v1.2", "no end", " . a . "])
 def test_sentences_keep_every_sign(text):
-    assert "".join(SENTENCE.findall(text)) == text
+    assert "".join(sentences_of(text)) == text
+
+
+def slow_removal(docs, least):
+    """The texts left when each run of sentences that an earlier place holds too is removed, for every run."""
+    def words(s):
+        return " ".join(s.lower().split())
+
+    split, seen, found = {k: sentences_of(t) for k, t in docs}, defaultdict(list), {}
+    for k, own in split.items():
+        full = [i for i, s in enumerate(own) if words(s)]
+        spans = [(full[i], full[j]) for i in range(len(full)) for j in range(i, len(full))
+                 if sum(len(own[x].split()) for x in range(full[i], full[j] + 1)) >= (least if j > i else 2 * least)]
+        for begin, end in spans or ([(full[0], full[-1])] if full else []):
+            seen["\n".join(words(own[x]) for x in range(begin, end + 1) if words(own[x]))].append((k, begin, end))
+    gone = {(k, x) for places in seen.values() for k, begin, end in sorted(places)[1:] for x in range(begin, end + 1)}
+    return {k: "".join(s for x, s in enumerate(own) if (k, x) not in gone) for k, own in split.items()}
+
+
+def test_removal_of_all_runs(spark):
+    chance = random.Random(4)
+    sentences = [" ".join(chance.choice("abcdefgh") for _ in range(chance.randint(1, 14))) + chance.choice([". ", "! ", ".\n"]) for _ in range(12)]
+    docs = [(i, "".join(chance.choice(sentences) for _ in range(chance.randint(0, 9)))) for i in range(300)]
+    found = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), min_words=6).collect()}
+    assert found == slow_removal(docs, 6) and sum(len(found[i]) < len(t) for i, t in docs) > 100
+
+
+def test_repeats_after_unfinished_sentences_and_without_blanks(spark):
+    passage = "The first half of it has thirty words" + " and more" * 12 + ". The second half has as many" + " or more" * 12 + "."
+    chinese = "".join(chr(0x4E00 + i * 7 % 5000) + "。" * (i % 20 == 19) for i in range(2000))
+    texts = [passage, "some words without an end " + passage, chinese, "另外的话。" + chinese]
+    found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [passage, "some words without an end ", chinese, "另外的话。"]
+
+
+def test_texts_that_share_a_key_are_cut_apart(spark):
+    passage, own = "A repeated passage has" + " many words" * 12 + ". And it goes on. ", "Words of its own" + " that stay" * 15 + ". So do these. "
+    docs = spark.createDataFrame([(1, passage), (5, passage + "Short end."), (5, own)], "doc_id long, text string")
+    assert {r.text for r in remove_repeats(docs).collect()} == {passage, "Short end.", own}
 
 
 def all_cuts(word, probability):
@@ -116,6 +156,20 @@ def test_word_probability_sums_all_cuts():
     assert np.allclose(model.expected(["ab"], np.array([32]), 0), [2, 2, 30, 0, 0])
 
 
+def test_long_words_are_scored_whole():
+    chance, pieces = random.Random(5), {"a": .2, "b": .1, "ab": .3, "ba": .15, "aba": .25}
+    model = PieceModel([*pieces], np.array([[p, p / 2] for p in pieces.values()]))
+    batch = ["".join(chance.choice("abc") for _ in range(n)) for n in (1, 15, 16, 17, 33, 70, 700, 5000)]
+    for word, found in zip(batch, model.log_probability(batch), strict=True):
+        for column, share in enumerate((1, 2)):
+            ahead = [Decimal(1)]
+            for end in range(1, len(word) + 1):
+                ends = [(s, Decimal(p) / share) for s, p in pieces.items() if word.endswith(s, 0, end)]
+                ahead.append(sum(ahead[end - len(s)] * p for s, p in ends) if word[end - 1] != "c" else ahead[-1] * Decimal(1e-9))
+            assert np.isclose(found[column], float(ahead[-1].ln()))
+    assert np.allclose(model.score([" ".join(batch)]), model.log_probability(batch).sum(axis=0))
+
+
 def test_languages(spark, documents, odd_documents, no_documents):
     found = jobs.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).join(documents.select("doc_id", "lang"), "doc_id")
     held = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.min("score"), F.max("score")).first()

@@ -10,8 +10,8 @@ that texts visit.
 
 Texts are counted a batch at a time. The batch is cut into equally long chunks that all advance
 together, one byte per step. A chunk's state map is constant after its first piece end, so only its
-head depends on the state in which the chunk before it ended; heads are run once that state is
-known, and a running total over all bytes gives each text its count. Work grows with the bytes
+head depends on the state in which the chunk before it ended. The heads' state maps are composed in a
+prefix scan, and a running total over all bytes gives each text its count. Work grows with the bytes
 read, whatever the length of a single text.
 """
 
@@ -179,19 +179,40 @@ class Transducer:
         in_head = np.arange(steps)[:, None] < head
         columns = np.ascontiguousarray(self._columns(padded).reshape(lanes, steps).T)
         total, last = self._run(np.where(in_head, 0, columns), np.zeros(lanes, np.int32))
-        closed[0], waiting = True, head > 0
-        while waiting.any():
-            ready = np.flatnonzero(waiting & np.roll(closed, 1))
-            rows = head[ready].max()
-            part, after = self._run_heads(columns[:rows, ready], in_head[:rows, ready], last[ready - 1])
-            total[:rows, ready] += part
-            last[ready] = np.where(closed[ready], last[ready], after)
-            closed[ready], waiting[ready] = True, False
+        closed[0] = True
+        self._add_heads(total, columns, in_head, closed, last)
         return total.T.reshape(-1)[:len(symbols)]
 
-    def _run_heads(self, columns: np.ndarray, inside: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Heads of different lengths; past a head's end its lane rests in the start state."""
-        return self._run(np.where(inside, columns, 0), state)
+    def _add_heads(self, total: np.ndarray, columns: np.ndarray, in_head: np.ndarray, closed: np.ndarray, last: np.ndarray) -> None:
+        """Add the changes in the chunks' heads to ``total``.
+
+        A head begins in the state that the chunk before it ends in. Where that one holds no piece end, the
+        state is open, so state maps are built: what a head does from each state that may come up. Most states
+        lead to the same one after a few bytes, so a map needs few entries. The maps are then composed from
+        left to right, in steps that double in width.
+        """
+        lanes = np.arange(1, in_head.shape[1])
+        states = np.where(closed[:-1], last[:-1], 0)
+        entry: dict[tuple[int, int], int] = {}  # (chunk, state before it) to its place in the lists below
+        owners, parts, after = [], [], []
+        while len(lanes):
+            entry.update(zip(zip(lanes.tolist(), states.tolist(), strict=True), range(len(entry), len(entry) + len(lanes)), strict=True))
+            rows = int(in_head[:, lanes].sum(axis=0).max())
+            part, ends = self._run(np.where(in_head[:rows, lanes], columns[:rows, lanes], 0), states)
+            owners += lanes.tolist()
+            parts += list(part.T)
+            after += ends.tolist()
+            onward = {(c + 1, s) for c, s in zip(lanes.tolist(), ends.tolist(), strict=True) if not closed[c] and c + 1 < len(closed)}
+            new = sorted(onward.difference(entry))
+            lanes, states = (np.array(x, np.int64) for x in zip(*new, strict=True)) if new else (np.empty(0, np.int64),) * 2
+        # The entries that follow a chunk with a known end are real, and so is each that a real one leads to.
+        real = np.array([bool(closed[c - 1]) for c in owners] + [False])
+        following = np.array([entry.get((c + 1, s), len(owners)) if not closed[c] else len(owners) for c, s in zip(owners, after, strict=True)] + [len(owners)])
+        for _ in range(len(closed).bit_length()):
+            real[following[real]] = True
+            following = following[following]
+        for i in np.flatnonzero(real[:-1]).tolist():
+            total[:len(parts[i]), owners[i]] += parts[i]
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text, however long."""

@@ -1,6 +1,7 @@
 """Token counts and stored token ids against the tokenizers library."""
 
 import os
+import random
 import unicodedata
 
 import numpy as np
@@ -54,6 +55,13 @@ def test_tokenizer_whose_tokens_cross_blanks_encodes_whole_texts(tokenizers_dir)
     assert np.frombuffer(WordEncoder(path, 4).encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text).ids
 
 
+@pytest.mark.parametrize("letters", ["x", "ab", "hello", "the", "abcdefghijklmnopqrstuvwxyz"])
+def test_long_texts_without_blanks(transducer, letters):
+    chance = random.Random(len(letters))
+    texts = ["".join(chance.choice(letters) for _ in range(n)) for n in (100_000, 700, 1, 40_000)] + [letters * 30_000, "so " + letters * 9000 + " on"]
+    assert transducer.count(texts).tolist() == [len(library_ids(t)) for t in texts]
+
+
 def test_states_are_rebuilt_and_long_texts_cut(transducer, documents, monkeypatch):
     monkeypatch.setattr(tc, "MAX_STATES", 500)
     monkeypatch.setattr(tc, "BATCH_CHARS", 3000)

@@ -7,7 +7,7 @@ import logging
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions import dates as dt
@@ -18,6 +18,7 @@ from fundscope.operators import rates
 from fundscope.operators import rollups as ru
 from fundscope.operators import stats as st
 from fundscope.operators import textfeatures as tf
+from fundscope.operators.drift import category_drift, number_drift
 from fundscope.operators.folds import hashed_folds, stratified_folds as deal_folds
 from fundscope.operators.history import prior_approvals
 from fundscope.plans.inputs import FIVE_TEXTS, five_texts, labelled
@@ -225,18 +226,20 @@ def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- row features
 
 
-def text_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def text_counts() -> list[Column]:
+    """Length and word count of each text of an application and of its joined essay."""
     essay = tx.join_essays("project_essay_1", "project_essay_2", "project_essay_3", "project_essay_4")
     named = [("title", F.col("project_title")), ("essay_1", F.col("project_essay_1")),
              ("essay_2", F.col("project_essay_2")), ("essay_3", F.col("project_essay_3")),
              ("essay_4", F.col("project_essay_4")), ("summary", F.col("project_resource_summary")),
              ("project_essay", essay)]
-    cols = []
-    for name, c in named:
-        cols += [tx.char_length(c).alias(f"{name}_len"), tx.blank_word_count(c).alias(f"{name}_wc")]
+    return [c for name, text in named for c in (tx.char_length(text).alias(f"{name}_len"), tx.blank_word_count(text).alias(f"{name}_wc"))]
+
+
+def text_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     # Copies of an application give equal counts, so the counts are made distinct and not the texts.
-    train = tables.distinct_on_id(tables.train_applications(spark, base_dir).select("id", *cols))
-    return train.union(tables.test_applications(spark, base_dir).select("id", *cols))
+    train = tables.distinct_on_id(tables.train_applications(spark, base_dir).select("id", *text_counts()))
+    return train.union(tables.test_applications(spark, base_dir).select("id", *text_counts()))
 
 
 def datetime_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -442,6 +445,27 @@ def random_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report
 
 
+def split_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the applications to score differ from the labelled ones: a distance from 0 to 1 for every categorical
+    column and every number known of an application, and for categories the share of applications to score whose value
+    no labelled one holds."""
+    ts, posted = "project_submitted_datetime", "teacher_number_of_previously_posted_projects"
+    apps = tables.application_rows(tables.train_applications(spark, base_dir), tables.test_applications(spark, base_dir))
+    # Texts become numbers before repeated applications are removed, so no text is shuffled.
+    apps = tables.distinct_on_id(apps.select("id", (F.col("split") == "train").alias("in_train"), *LABEL_COLUMNS, posted,
+                                             *text_counts(), *dt.calendar_fields(ts), dt.epoch_nanos(ts).alias("epoch_ns")))
+    lines = ru.resource_rollup(tables.resources(spark, base_dir)).drop("description_ttl")
+    numbers = [c for c in apps.columns + lines.columns if c not in ("id", "in_train", *LABEL_COLUMNS)]
+    categories = category_drift(enc.unpivot(apps, {c: tx.nan_if_null(c) for c in LABEL_COLUMNS}, ["in_train"]))
+    long = apps.join(lines, "id", "left").select("in_train", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numbers])).alias("v"))
+    found = categories.unionByName(number_drift(long.select("in_train", "v.*")), allowMissingColumns=True)
+    # Columns without any value have a row as well.
+    kinds = spark.createDataFrame([(c, "category") for c in LABEL_COLUMNS] + [(c, "number") for c in numbers], "column_name string, kind string")
+    return kinds.join(found, "column_name", "left").select(
+        "column_name", "kind", F.coalesce("n_train", F.lit(0)).alias("n_train"), F.coalesce("n_test", F.lit(0)).alias("n_test"), "distance", "unseen_share")
+
+
 def exploratory_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole exploratory report as one long table ``(section, key, n, value, flag)``:
     percentile marks and flagged line counts, six histograms, teacher counts, approval rates by

@@ -14,15 +14,18 @@ from fundscope.llm.shared import broadcast_if_small, stored, unused
 from fundscope.llm.simhash import drop_near_duplicates
 from fundscope.sources.tables import read_table
 
+# Texts this strange for their likeliest language are in another one, which was not learned.
+STRANGE = 2.0
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: texts without letters, and those that no learned language
-    fits better than all others together, go."""
+    """Documents whose language can be told: texts without letters, those that no learned language fits better
+    than all others together, and those in a language that no labelled document is in, go."""
     vocabulary = jobs.tokenizer_file("piece_bpe_32k.model")
     learned = fit_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"), vocabulary)
-    lang, score = unused(docs, "lang_pred", "score")
-    told = predict_language(docs, *learned, vocabulary, columns=(lang, score))
-    return told.where((F.col(lang) != UNDETERMINED) & (F.col(score) > 0.5)).drop(lang, score)
+    lang, score, strange = unused(docs, "lang_pred", "score", "strangeness")
+    told = predict_language(docs, *learned, vocabulary, columns=(lang, score, strange))
+    return told.where((F.col(lang) != UNDETERMINED) & (F.col(score) > 0.5) & (F.col(strange) < STRANGE)).drop(lang, score, strange)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,9 +62,9 @@ def held_out(key: str) -> Column:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of the labelled ones."""
     docs, vocabulary = read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
-    languages, probability = fit_languages(docs.where(~held_out("doc_id")).select(F.col("doc_id").alias("id"), "text", "lang"), vocabulary)
-    told = predict_language(docs.select("doc_id", "text"), languages, probability, vocabulary)
-    return told.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+    learned = fit_languages(docs.where(~held_out("doc_id")).select(F.col("doc_id").alias("id"), "text", "lang"), vocabulary)
+    told = predict_language(docs.select("doc_id", "text"), *learned, vocabulary)
+    return told.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "strangeness")
 
 
 def source_kind(source: str = "source") -> Column:

@@ -5,6 +5,9 @@ piece, learned from labelled texts. A word can be cut into pieces in many ways,
 the sum over all of them, which a forward pass over the word's letters gives without listing them.
 The same pass and its reverse give the expected use of each piece, from which the probabilities are
 fitted in a few rounds of expectation maximisation.
+
+Some learned language always fits a text best, even if the text is in none of them. Its letters are then far less
+likely than those of the language's own texts, which the strangeness of a text tells.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ KNOWN_WORDS = 500_000
 # Words that are scored at once, and words of texts that wait for it.
 BATCH_WORDS = 10_000
 WAITING_WORDS = 1_000_000
+# Letters of a language's usual kind that a text is taken to hold besides its own, as a few letters tell little.
+USUAL_LETTERS = 10
 # Of a Unicode code point.
 LETTER_BITS = 21
 
@@ -81,7 +86,8 @@ class PieceModel:
         self.probability = np.vstack([probability, np.full((1, probability.shape[1]), UNKNOWN)])
         self.longest = max(map(len, pieces), default=1)
         self.known: dict[str, int] = {}
-        self.scores = np.empty((0, probability.shape[1]))
+        # The log probability of each known word in every language, and its letters.
+        self.scores = np.empty((0, probability.shape[1] + 1))
 
     def cuts(self, batch: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Every piece in every word, as (begin, end, words, their pieces), ordered by begin."""
@@ -141,9 +147,9 @@ class PieceModel:
             used += np.bincount(piece, ahead[word, begin] * after * (times / ahead[whole])[word], minlength=len(used))
         return used[:-1]
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """Log probability of each text's words, per language."""
-        total = np.zeros((len(texts), self.probability.shape[1]))
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each text's words, per language, and the letters in them."""
+        total = np.zeros((len(texts), self.scores.shape[1]))
         waiting, new, size = [], set(), 0
         for i, text in enumerate(texts):
             found = Counter(words(text))
@@ -167,10 +173,10 @@ class PieceModel:
                     own = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
                     total[k] = np.fromiter(found.values(), float, len(found)) @ self.scores[own]
                 waiting, new, size = [], set(), 0
-        return total
+        return total[:, :-1], total[:, -1]
 
     def _learn(self, batch: list[str]) -> None:
-        ends = self.log_probability(batch)
+        ends = np.column_stack([self.log_probability(batch), [len(w) for w in batch]])
         start = len(self.known)
         if start + len(batch) > len(self.scores):
             self.scores = np.vstack([self.scores, np.empty((max(len(batch), len(self.scores)), ends.shape[1]))])
@@ -178,8 +184,9 @@ class PieceModel:
         self.known.update(zip(batch, range(start, start + len(batch)), strict=True))
 
 
-def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
-    """The languages of ``labelled`` (id, text, lang) in order, and each one's piece probabilities.
+def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The languages of ``labelled`` (id, text, lang) in order, each one's piece probabilities, and how unlikely
+    a letter of its texts usually is (minus the mean log probability).
 
     About ``sample`` texts of each language are used, whole. Rows without text or language teach
     nothing. Word counts stay distributed; only a number for each piece and language is gathered.
@@ -190,7 +197,7 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_DOC
     languages, pieces = sorted(sizes), letter_pieces(vocabulary)
     probability = np.full((len(pieces), len(languages)), 1 / len(pieces))
     if not languages:
-        return languages, probability
+        return languages, probability, np.ones(0)
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1_000_000 * sample // max(n, sample))])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,35 +225,55 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_DOC
             used[r["piece"], r["lang"]] = r["used"]
         used += 0.01
         probability = used / used.sum(axis=0)
-    return languages, probability
+
+    shared = spark.sparkContext.broadcast((pieces, probability))
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = PieceModel(*shared.value)
+        for rows in frames:
+            for lang, own in rows.groupby("lang"):
+                unlikely = -model.log_probability(own["word"].tolist())[:, place[lang]]
+                yield pd.DataFrame({"lang": [place[lang]], "unlikely": [own["n"] @ unlikely], "letters": [own["n"] @ own["word"].str.len()]})
+
+    measured = counted.mapInPandas(measure, "lang int, unlikely double, letters long").groupBy("lang").agg(F.sum("unlikely") / F.sum("letters"))
+    usual = np.ones(len(languages))
+    for lang, unlikely in measured.collect():
+        usual[lang] = unlikely
+    return languages, probability, usual
 
 
-def predict_language(docs: DataFrame, languages: list[str], probability: np.ndarray, vocabulary: str, text: str = "text",
-                     columns: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
-    """``docs`` with the most likely language of each text and its probability among all learned ones.
+def predict_language(docs: DataFrame, languages: list[str], probability: np.ndarray, usual: np.ndarray, vocabulary: str, text: str = "text",
+                     columns: tuple[str, str, str] = ("lang_pred", "score", "strangeness")) -> DataFrame:
+    """``docs`` with the most likely language of each text, its probability among all learned ones, and how strange
+    the text is for that language: 1 if its letters are as likely as usual there, 2 if each is twice as unlikely on the
+    logarithmic scale. Texts in a language that was not learned mostly have 2 and more; very short ones are never far from 1.
 
     Texts that are missing or hold no letter, and all texts if no language was learned, are ``und``
-    with score 0. Languages that fit equally well share the probability, and the first in the alphabet
-    is named. The two columns replace columns of those names.
+    with score 0 and no strangeness. Languages that fit equally well share the probability, and the first in the
+    alphabet is named. The three columns replace columns of those names.
     """
     send_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((letter_pieces(vocabulary), probability))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, strangeness double")
     def tell(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel(*shared.value)
         for texts in batches:
             texts = texts.fillna("")
-            told = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=texts.index)
+            told = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "strangeness": None}, index=texts.index)
             if languages:
-                score = model.score(texts.tolist())
+                score, letters = model.score(texts.tolist())
                 share = np.exp(score - score.max(axis=1, keepdims=True))
                 share /= share.sum(axis=1, keepdims=True)
                 # Word characters such as ² and ① are no letters.
                 spoken = np.array([any(map(str.isalpha, t)) for t in texts], bool)
                 told["lang"] = np.where(spoken, np.array(languages, object)[share.argmax(axis=1)], UNDETERMINED)
                 told["score"] = np.where(spoken, share.max(axis=1), 0.0)
+                expected = usual[share.argmax(axis=1)]
+                strange = (USUAL_LETTERS * expected - score.max(axis=1)) / ((USUAL_LETTERS + letters) * expected)
+                told["strangeness"] = np.where(spoken, strange, np.nan)
             yield told
 
-    told = tell(text)
-    return docs.withColumn(columns[0], told).withColumns({columns[0]: F.col(columns[0])["lang"], columns[1]: F.col(columns[0])["score"]})
+    # The first column holds all three until the others are taken from it.
+    told = docs.withColumn(columns[0], tell(text))
+    return told.withColumns({name: F.col(columns[0])[part] for name, part in zip(columns, ("lang", "score", "strangeness"), strict=True)})

@@ -167,7 +167,8 @@ def test_long_words_are_scored_whole():
                 ends = [(s, Decimal(p) / share) for s, p in pieces.items() if word.endswith(s, 0, end)]
                 ahead.append(sum(ahead[end - len(s)] * p for s, p in ends) if word[end - 1] != "c" else ahead[-1] * Decimal(1e-9))
             assert np.isclose(found[column], float(ahead[-1].ln()))
-    assert np.allclose(model.score([" ".join(batch)]), model.log_probability(batch).sum(axis=0))
+    score, letters = model.score([" ".join(batch)])
+    assert np.allclose(score, model.log_probability(batch).sum(axis=0)) and letters == sum(map(len, batch))
 
 
 def test_languages(spark, documents, odd_documents, no_documents):
@@ -183,6 +184,19 @@ def test_languages(spark, documents, odd_documents, no_documents):
     assert {r.lang_pred for r in predict_language(odd_documents, *nothing, vocabulary).collect()} == {"und"}
 
 
+def test_texts_in_a_language_not_learned_go(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = read_table(spark, base, "documents")
+    everything = corpus_pipeline.known_language(spark, docs, base)
+    assert everything.count() >= docs.where("text rlike '[a-zA-Z]'").count() * 0.999
+    # Texts of one language stay in the table but lose their label.
+    unknown = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, unknown, base).select("doc_id").collect()}
+    german = {r.doc_id for r in docs.where("lang = 'de'").select("doc_id").collect()}
+    others = {r.doc_id for r in docs.where("lang != 'de' and text rlike '[a-zA-Z]'").select("doc_id").collect()}
+    assert len(kept & german) < 0.05 * len(german) and len(kept & others) >= 0.998 * len(others)
+
+
 def test_pipeline(spark, documents, odd_documents, no_documents):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     result = corpus_pipeline.run(spark, base)

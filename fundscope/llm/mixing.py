@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.llm.shared import stored, unused
+from fundscope.llm.shared import hash_without_key, stored, unused
 
 # Documents of a leaf are first totalled in this many parts of the seeded order, so that no task
 # has to sort a large leaf to find where its budget ends.
@@ -79,14 +79,15 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, ...
     ``seed`` and the epoch; a document is taken while the tokens before it are under the budget. A
     leaf that needs more than it holds starts over, up to ``epochs`` times: such documents come
     once per epoch, numbered from 0 in ``epoch_column`` if that is given. Missing level values form
-    a node named ``(none)``. Rows with equal keys are taken or left together; documents without
-    tokens belong to a leaf like any other, and a leaf without any tokens gives none.
+    a node named ``(none)``. Rows with equal keys are taken or left together; rows without a key
+    are told apart by their other columns. Documents without tokens to a leaf like any other,
+    and a leaf without any tokens gives none.
     """
     names = [f"level_{i}" for i in range(len(levels))]
-    order = F.xxhash64(F.lit(seed), F.col("full"), F.col("id")).alias("place")
+    order = F.xxhash64(F.lit(seed), F.col("full"), F.col("id"), F.col("unkeyed")).alias("place")
     part = F.shiftrightunsigned("place", 64 - (ORDER_PARTS - 1).bit_length())
     path = [F.coalesce(c.cast("string"), F.lit("(none)")) for c in levels.values()]
-    light = stored(docs.select(F.col(key).alias("id"), *[c.alias(n) for c, n in zip(path, names, strict=True)],
+    light = stored(docs.select(F.col(key).alias("id"), hash_without_key(docs, key).alias("unkeyed"), *[c.alias(n) for c, n in zip(path, names, strict=True)],
                                (word_tokens("text") if tokens is None else tokens).cast("long").alias("n")), "mixing-documents")
     leaves = leaf_budgets(light.groupBy(*names).agg(F.sum("n").alias("tokens")).where("tokens > 0"), names, weights, share, epochs)
     leaves = stored(leaves.select(*names, F.floor(F.col("budget") / F.col("tokens")).alias("full"),
@@ -106,7 +107,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, ...
     full, cut_name, epoch = unused(docs, "full", "cut", "epoch")
     rows = docs.withColumns({own[n]: c for n, c in zip(names, path, strict=True)})
     rows = rows.join(plan.select(*[F.col(n).alias(o) for n, o in own.items()], F.col("full").alias(full), F.col("cut").alias(cut_name)), [*own.values()])
-    place = F.xxhash64(F.lit(seed), F.col(full), F.col(key))
+    place = F.xxhash64(F.lit(seed), F.col(full), F.col(key), hash_without_key(docs, key))
     # The part goes first, as parts count from 0 while places are signed.
     shift = 64 - (ORDER_PARTS - 1).bit_length()
     mine = F.struct(F.shiftrightunsigned(place, shift), place, F.col(key))

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.shared import unused
+from fundscope.llm.shared import hash_without_key, unused
 
 
 def is_prime(n: int) -> bool:
@@ -50,7 +50,6 @@ def assign_shards(docs: DataFrame, shards: list[str], size: int = 65537, key: st
     table = docs.sparkSession.createDataFrame(
         pd.DataFrame({slot: range(size), owner: [shards[i] for i in slot_owners(shards, size)]}),
         f"`{slot}` long, `{owner}` string")
-    plain = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*plain))
+    hashed = F.coalesce(hash_without_key(docs, key), F.xxhash64(key))
     placed = docs.withColumn(slot, F.pmod(hashed, F.lit(size))).join(F.broadcast(table), slot, "left")
     return placed.withColumn(column, F.col(owner)).drop(slot, owner)

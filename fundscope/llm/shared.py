@@ -7,7 +7,7 @@ import os
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import fundscope
@@ -38,6 +38,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if (size or 0) <= BROADCAST_BYTES else df
 
 
+def hash_without_key(docs: DataFrame, key: str) -> Column:
+    """A hash of the other columns for rows without a key, null for all others."""
+    plain = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.when(F.col(key).isNull(), F.xxhash64(*plain))
+
+
 def unused(df: DataFrame, *names: str) -> list[str]:
     """``names``, each lengthened until ``df`` has no such column."""
     taken, found = {c.lower() for c in df.columns}, []

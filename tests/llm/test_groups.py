@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundscope.llm import simhash
 from fundscope.llm.components import components
-from fundscope.llm.mixing import mix
+from fundscope.llm.mixing import leaf_budgets, mix
 from fundscope.llm.sharding import assign_shards, slot_owners
 
 
@@ -133,3 +133,47 @@ def test_mix_odd_rows(odd_documents, no_documents):
     assert mix(no_documents, levels, {}, share=0.5).count() == 0
     kept = mix(odd_documents, levels, {}, share=1.0)
     assert kept.columns == odd_documents.columns and kept.count() == odd_documents.count()
+
+
+def test_shards_of_documents_equal_a_plain_lookup(spark):
+    shards, size = [f"s{i}" for i in range(5)], 101
+    orders = [[(xxhash.xxh64_intdigest(s, 1) + n * (xxhash.xxh64_intdigest(s, 2) % (size - 1) + 1)) % size for n in range(size)] for s in shards]
+    owner = {}
+    for turn in range(size):
+        shard = turn % len(shards)
+        owner[next(slot for slot in orders[shard] if slot not in owner)] = shards[shard]
+    ids = [0, 1, -5, 2**62, *range(1000, 1300)]
+    placed = assign_shards(spark.createDataFrame([(i,) for i in ids], "doc_id long"), shards, size)
+    # Python's % counts from 0 for negative hashes as well.
+    assert {r.doc_id: r.shard for r in placed.collect()} == {
+        i: owner[int.from_bytes(xxhash.xxh64_digest(i.to_bytes(8, "little", signed=True), 42), "big", signed=True) % size] for i in ids}
+
+
+def shared_out(budget, children):
+    """The part of each child (capacity, weight) by halving the range of the common rate."""
+    low, high = 0.0, sum(c for c, _ in children) / min(w for _, w in children) + 1
+    for _ in range(200):
+        rate = (low + high) / 2
+        low, high = (rate, high) if sum(min(c, rate * w) for c, w in children) < budget else (low, rate)
+    return [min(c, high * w) for c, w in children]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_equal_a_plain_search(spark, seed):
+    dice = random.Random(seed)
+    leaves = {(f"k{i}", f"s{j}"): dice.choice([10, 10, 50, 300, 2000]) for i in range(4) for j in range(dice.randint(1, 6))}
+    weights = {path: dice.choice([0.5, 1.0, 3.0]) for path in [*leaves, *{(k,) for k, _ in leaves}] if dice.random() < 0.7}
+    share, epochs = dice.choice([0.2, 0.8, 1.5]), 2
+    got = leaf_budgets(spark.createDataFrame([(*k, n) for k, n in leaves.items()], "kind string, source string, tokens long"), ["kind", "source"], weights, share, epochs)
+    kinds = sorted({k for k, _ in leaves})
+    room = {k: [(n * epochs, weights.get(p, 1.0)) for p, n in leaves.items() if p[0] == k] for k in kinds}
+    budgets = shared_out(sum(leaves.values()) * share, [(sum(c for c, _ in room[k]), weights.get((k,), 1.0)) for k in kinds])
+    expected = {}
+    for kind, budget in zip(kinds, budgets, strict=True):
+        expected |= dict(zip([p for p in leaves if p[0] == kind], shared_out(budget, room[kind]), strict=True))
+    assert {(r.kind, r.source): r.budget for r in got.collect()} == pytest.approx(expected)
+
+
+def test_rows_without_a_key_are_mixed_one_by_one(spark):
+    docs = spark.range(1000).selectExpr("CAST(null AS long) AS doc_id", "concat('word', id) AS text", "'a' AS source")
+    assert mix(docs, {"source": F.col("source")}, {}, share=0.1).count() == 100

@@ -1,5 +1,6 @@
 """URL lists at fetch time and nearest vectors against plain Python."""
 
+import random
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -29,6 +30,26 @@ def test_lists_at_fetch_time(spark):
     assert lists_at_fetch(captures.limit(0), changes).count() == 0
 
 
+def test_lists_equal_a_plain_search(spark):
+    dice = random.Random(1)
+    hosts = ["b.example", "a.b.example", "c.a.b.example", "example", "ab.example", "d.test"]
+    changes = [(dice.choice(["ads", "spam"]), dice.choice(hosts), day(dice.randint(0, 40)), dice.random() < 0.6) for _ in range(150)]
+    visits = [(i, dice.choice(hosts), day(dice.randint(-2, 42))) for i in range(600)]
+    expected = {}
+    for i, host, at in visits:
+        expected[i] = []
+        for name in ("ads", "spam"):
+            for entry in hosts:
+                past = [(when, listed) for n, h, when, listed in changes if (n, h) == (name, entry) and when <= at]
+                # The last change counts; of changes at the same time, the one that lists the host.
+                if past and max(past)[1] and (host == entry or host.endswith("." + entry)):
+                    expected[i].append(name)
+        expected[i] = sorted(set(expected[i]))
+    captures = spark.createDataFrame([(i, f"https://{h}/page", at) for i, h, at in visits], "page_id long, url string, fetched_at timestamp")
+    found = lists_at_fetch(captures, spark.createDataFrame(changes, "list string, host string, changed_at timestamp, listed boolean"))
+    assert {r.page_id: r.listed_in for r in found.collect()} == expected
+
+
 def brute_force(rows, queries, top):
     ids = np.array([i for i, _ in rows])
     vectors = np.array([v for _, v in rows], float)

@@ -1,9 +1,14 @@
-"""Rows that come in many small parts are trained on in few larger ones."""
+"""Rows and files that come in many small parts are trained on, and streamed, in few larger ones."""
+
+import datetime
+import os
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fundscope.plans import modeling as md
+from fundscope.sources import tables
+from fundscope.streaming import jobs as streams
 
 
 def test_models_are_trained_on_few_parts(spark, monkeypatch):
@@ -26,3 +31,15 @@ def test_models_are_trained_on_few_parts(spark, monkeypatch):
     assert probs.count() == 400
     assert sorted(n for _, n in parts) == [160, 240, 400]
     assert max(p for p, _ in parts) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_small_files_are_streamed_together(spark, tmp_path):
+    start = datetime.datetime(2016, 5, 1)
+    for name, n in (("train_applications", 12), ("test_applications", 6)):
+        # Made-up applications, two a day, of which only the id and the time are filled.
+        rows = [{"id": f"{name}{i}", "project_submitted_datetime": start + datetime.timedelta(hours=12 * i)} for i in range(n)]
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).repartition(n).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = streams.daily_application_counts(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert sorted((r.day.day, r.n_applications, r.n_labelled) for r in found) == [
+        (1, 4, 2), (2, 4, 2), (3, 4, 2), (4, 2, 2), (5, 2, 2), (6, 2, 2)]
+    assert len([d for d in os.listdir(tmp_path / "state" / "changes") if d.startswith("batch=")]) <= 2

@@ -1,4 +1,8 @@
-"""Texts are cleaned where they lie: no token is shuffled."""
+"""Texts are cleaned and their terms counted where they lie: no token is shuffled, and the results are those of plain Python."""
+
+import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -25,3 +29,31 @@ def test_cleaning_is_the_same_in_place_and_by_joins(spark, docs, limit):
     assert {r.id: r.clean_text for r in cleaned.where("text_column = 'a'").collect()} == {
         "a0": "cat dog cat", "a1": "", "a2": "", "a3": "cat x_1 dog", "a4": "one dog one dog"}
     assert limit == 0 or shuffles(cleaned) == 0
+
+
+def test_weights_of_terms_need_no_shuffle(docs):
+    weights = tf.tfidf(docs, {"a": 3, "b": 100})
+    assert shuffles(weights) == 0
+    counts = [Counter(re.findall(r"\w{2,}", (t or "").lower())) for t in TEXTS]
+    total, df = sum(counts, Counter()), Counter(t for c in counts for t in c)
+    expected = {}
+    for column, size in (("a", 3), ("b", 100)):
+        known = sorted(total, key=lambda t: (-total[t], t))[:size]
+        for i, c in enumerate(counts):
+            w = {t: c[t] * (math.log((1 + len(TEXTS)) / (1 + df[t])) + 1) for t in known if t in c}
+            expected |= {(f"{column}{i}", t): x / math.hypot(*w.values()) for t, x in w.items()}
+    assert {(r.id, r.term): r.weight for r in weights.collect()} == pytest.approx(expected)
+
+
+def test_ngrams_need_no_shuffle_and_stay_within_a_text(docs):
+    bag = tf.ngram_bag(docs.withColumnRenamed("text", "stem_text"), {"a": 4, "b": 100})
+    assert shuffles(bag) == 0
+    grams = []
+    for text in TEXTS:
+        words = re.findall(r"\w{2,}", (text or "").lower())
+        grams.append({*words, *map(" ".join, zip(words, words[1:], strict=False))})
+    df = Counter(g for found in grams for g in found)
+    expected = {(f"{column}{i}", g) for column, size in (("a", 4), ("b", 100)) for i, found in enumerate(grams)
+                for g in found if g in sorted(df, key=lambda g: (-df[g], g))[:size]}
+    rows = [(r.id, r.ngram) for r in bag.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from fundscope.operators import textfeatures as tf
+from fundscope.operators.stats import chi2_scores
 
 TEXTS = ["The cats and 12 dogs , the cat", "", None, "cats the the ٣ x_1 Dogs", "one dog one dog"]
 
@@ -57,3 +58,12 @@ def test_ngrams_need_no_shuffle_and_stay_within_a_text(docs):
                 for g in found if g in sorted(df, key=lambda g: (-df[g], g))[:size]}
     rows = [(r.id, r.ngram) for r in bag.collect()]
     assert set(rows) == expected and len(rows) == len(expected)
+
+
+def test_scores_of_labelled_features_need_no_join(spark):
+    labels = spark.createDataFrame([("p", 1), ("q", 0), ("r", 1)], "id string, label int")
+    features = spark.createDataFrame([("p", "f", 0.5), ("q", "f", 1.0), ("r", "g", 2.0)], "id string, feature string, value double")
+    joined = features.join(labels, "id").localCheckpoint()
+    found = chi2_scores(joined, labels, 5)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.collect() == chi2_scores(features, labels, 5).collect()

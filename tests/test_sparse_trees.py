@@ -44,3 +44,18 @@ def test_wide_vectors_are_trained_by_their_entries(spark, monkeypatch):
     monkeypatch.setattr(md.GBTClassifier, "fit", refuse)
     models = md.fit_folds(rows, [0, 1], {"maxIter": 2, "maxDepth": 2})
     assert [(fold, len(m.trees), m.numFeatures) for fold, m in models.items()] == [(0, 2, 3000), (1, 2, 3000)]
+
+
+def test_rows_are_trained_in_equal_parts(spark, monkeypatch):
+    data = [(i, i % 2, float(i % 4 > 1), Vectors.sparse(300, {i % 4: 1.0})) for i in range(400)]
+    rows = spark.createDataFrame(data, ["id", "fold", "label", "features"]).coalesce(1)
+    sizes, grow = [], sparse_trees.grow
+
+    def seen(blocks, *args):
+        sizes.append(blocks.mapPartitions(lambda part: [sum(len(b.label) for b in part)]).collect())
+        return grow(blocks, *args)
+
+    monkeypatch.setattr(sparse_trees, "grow", seen)
+    sparse_trees.fit_folds(rows, [0, 1], md.gbt(maxIter=1, maxDepth=1))
+    assert len(sizes[0]) == spark.sparkContext.defaultParallelism
+    assert sum(sizes[0]) == 400 and max(sizes[0]) - min(sizes[0]) <= 1
